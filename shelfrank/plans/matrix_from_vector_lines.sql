@@ -6,14 +6,14 @@ WITH vsplit AS (
 ), vparsed AS (
   SELECT lid, file_name,
          CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS list_id,
-         list_transform(f[2:], x -> {'item_id': split_part(x, ':', 1),
+         list_transform(f[2:], lambda x: {'item_id': split_part(x, ':', 1),
            'pref': CASE WHEN position(':' IN x) > 0 AND regexp_full_match(string_split(x, ':')[2], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
                         THEN TRY_CAST(string_split(x, ':')[2] AS DECIMAL(13,4)) END}) AS es
   FROM vsplit
 ), vrows AS (
   SELECT lid, file_name, list_id, CAST(i AS INTEGER) AS position, es[i].item_id AS item_id, es[i].pref AS pref
   FROM (SELECT *, unnest(range(1, len(es) + 1)) AS i FROM vparsed
-        WHERE list_id IS NOT NULL AND coalesce(list_bool_and(list_transform(es, e -> e.pref IS NOT NULL)), true))
+        WHERE list_id IS NOT NULL AND coalesce(list_bool_and(list_transform(es, lambda e: e.pref IS NOT NULL)), true))
 )
 SELECT a.item_id AS item_a, b.item_id AS item_b, CAST(sum(b.pref) AS DECIMAL(38,4)) AS weight
 FROM vrows a JOIN vrows b ON a.lid = b.lid AND a.position <> b.position
