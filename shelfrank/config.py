@@ -91,3 +91,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def materialize(df):
+    """Store ``df`` in the shared checkpoint folder and cut its lineage.
+
+    For a result that several later steps read (such as a full matrix that is
+    both measured and joined), so it is computed once; a lost executor
+    re-reads the stored files instead of recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -97,3 +97,24 @@ def java_number_text(value: Column) -> Column:
         .otherwise(plain_text)
     )
     return F.when(value.isNotNull(), F.concat(F.when(mag == 0, F.lit("")).otherwise(sign), body))
+
+
+#: decimals are summed and multiplied as BIGINT counts of 10^-4; a rating,
+#: preference or weight has four decimal places
+UNIT_SCALE = 4
+
+
+def to_units(value: Column, scale: int = UNIT_SCALE) -> Column:
+    """An exact decimal with at most ``scale`` places as a BIGINT count of
+    10^-scale, so that sums and products run on longs.
+
+    Exact for values of up to ``scale`` places; an overflow fails the job.
+    """
+    return (value * F.lit(10 ** scale)).cast("long")
+
+
+def from_units(units: Column, dtype: DecimalType, scale: int = UNIT_SCALE) -> Column:
+    """A BIGINT count of 10^-scale back as an exact decimal of ``dtype``."""
+    factor = F.lit("1e-{}".format(scale)).cast(DecimalType(scale, scale))
+    return (units.cast(DecimalType(20, 0)) * factor).cast(dtype)
+

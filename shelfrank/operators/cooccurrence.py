@@ -16,6 +16,9 @@ to ``W[a, b]``.  So each list is first reduced to one row per distinct book
 themselves on the list.  Cells are summed with a partial aggregate right after
 the join, before the next shuffle.
 
+All sums run on BIGINT counts of 10^-4 (exact; an overflow fails the job
+under ANSI mode) and become DECIMAL(38,4) once per cell.
+
 Long lists are the skew of this job: a list of ``m`` books yields ``m * m``
 joined rows in the task that owns it.  Each list is therefore cut into
 ``k = ceil(m / block_items)`` hash blocks of its books, and the self-join runs
@@ -33,16 +36,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
+from shelfrank.functions.numbers import from_units, to_units
 
 #: books per block of a long list; a block pair joins at most this squared
 DEFAULT_BLOCK_ITEMS = 2048
 
 
 def list_item_stats(entries: DataFrame, keys=("list_id",)) -> DataFrame:
-    """One row per (list, book): ``n`` entry rows and ``s`` their preference sum."""
+    """One row per (list, book): ``n`` entry rows and ``s`` their preference
+    sum, in units of 10^-4 (a BIGINT)."""
     return entries.groupBy(*keys, "item_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("pref").cast(schemas.WEIGHT).alias("s"),
+        F.sum(to_units(F.col("pref"))).alias("s"),
     )
 
 
@@ -77,9 +82,6 @@ def blocked_pairs(stats: DataFrame, source_items=None, block_items: int = DEFAUL
     blocked = _with_blocks(stats, block_items, keys)
     a_side = _restrict(blocked, source_items, "item_id")
     b_side = blocked
-    if source_items is not None:
-        # only lists that hold a source book can pair with one
-        b_side = b_side.join(a_side.select(*keys).distinct(), keys, "left_semi")
     a_side = a_side.select(
         *keys,
         F.col("item_id").alias("item_a"),
@@ -112,16 +114,21 @@ def cooccurrence(entries: DataFrame, source_items=None, block_items: int = DEFAU
     all count.  Cells whose weights sum to zero or below stay.
     """
     keys = list(keys) + ([copies] if copies else [])
+    if source_items is not None:
+        # only lists holding a source book matter: find them from a scan that
+        # carries the source filter, and drop every other list before any shuffle
+        source_lists = _restrict(entries, source_items, "item_id").select(*keys).distinct()
+        entries = entries.join(source_lists, keys, "left_semi")
     joined = blocked_pairs(list_item_stats(entries, keys), source_items, block_items, keys)
     factor = F.col("n_a") - F.when(F.col("item_a") == F.col("item_b"), 1).otherwise(0)
     if copies:
         factor = factor * F.col(copies)
     contrib = joined.where(factor > 0).select(
         "item_a", "item_b",
-        (factor.cast("decimal(18,0)") * F.col("s_b")).alias("w"),
+        (factor * F.col("s_b")).alias("w"),
         (factor * F.col("n_b")).alias("p"),
     )
-    aggs = [F.sum("w").cast(schemas.WEIGHT).alias("weight")]
+    aggs = [from_units(F.sum("w"), schemas.WEIGHT).alias("weight")]
     if with_pairs:
         aggs.append(F.sum("p").alias("pairs"))
     return contrib.groupBy("item_a", "item_b").agg(*aggs)

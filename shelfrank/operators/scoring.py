@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
+from shelfrank.functions.numbers import UNIT_SCALE, from_units, to_units
+from shelfrank.operators.skew import salted_join
 
 
 def seeds_from_items(spark: SparkSession, items: Iterable[str], weight=5, profile_id: str = "0") -> DataFrame:
@@ -37,19 +39,32 @@ def dedupe_weights(df: DataFrame, keys: Iterable[str], weight: str) -> DataFrame
     return df.groupBy(*keys).agg(F.max(weight).alias(weight))
 
 
-def partial_scores(matrix: DataFrame, seeds: DataFrame) -> DataFrame:
+def partial_units(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
+    """``weight(p, a) * W[a, b]`` as a BIGINT count of 10^-8.
+
+    Output ``profile_id, seed_item, item_id, units``.  The join on the chosen
+    book splits hot books over several tasks (see ``salted_join``).  With
+    ``small_seeds`` (a literal profile of a few books, a proven size) the seeds
+    are broadcast instead: each book then meets one seed row, so no key is hot.
+    The product of two 4-place decimals is exact in units of 10^-8.
+    """
+    m = matrix.select(F.col("item_a").alias("seed_item"), F.col("item_b").alias("item_id"),
+                      to_units(F.col("weight")).alias("w"))
+    s = seeds.select("profile_id", F.col("item_id").alias("seed_item"),
+                     to_units(F.col("seed_weight")).alias("sw"))
+    joined = m.join(F.broadcast(s), "seed_item") if small_seeds else salted_join(m, s, "seed_item", "profile_id")
+    return joined.select("profile_id", "seed_item", "item_id", (F.col("w") * F.col("sw")).alias("units"))
+
+
+def partial_scores(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
     """``weight(p, a) * W[a, b]`` for every profile, chosen book a and cell.
 
     An inner equi-join on the first book of the matrix: chosen books without
-    cells vanish.  The weight is narrowed to 25 digits so the product keeps all
-    eight decimal places.  Output: ``profile_id, seed_item, item_id, partial``.
+    cells vanish.  Output: ``profile_id, seed_item, item_id, partial``.
     """
-    m = matrix.select(F.col("item_a").alias("seed_item"), F.col("item_b").alias("item_id"),
-                      F.col("weight").cast(schemas.WEIGHT_FOR_PRODUCT).alias("weight"))
-    s = seeds.select("profile_id", F.col("item_id").alias("seed_item"), "seed_weight")
-    return m.join(s, "seed_item").select(
+    return partial_units(matrix, seeds, small_seeds).select(
         "profile_id", "seed_item", "item_id",
-        (F.col("weight") * F.col("seed_weight").cast(schemas.SEED_WEIGHT)).cast(schemas.PARTIAL).alias("partial"))
+        from_units(F.col("units"), schemas.PARTIAL, 2 * UNIT_SCALE).alias("partial"))
 
 
 def total_scores(partials: DataFrame) -> DataFrame:
@@ -58,9 +73,16 @@ def total_scores(partials: DataFrame) -> DataFrame:
         F.round(F.sum("partial"), 2).cast(schemas.SCORE).alias("score"))
 
 
-def score_profiles(matrix: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Scores of every profile: ``partial_scores`` then ``total_scores``."""
-    return total_scores(partial_scores(matrix, seeds))
+def score_profiles(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
+    """Scores of every profile: ``partial_scores`` summed per book and rounded.
+
+    Partials are summed as BIGINT units right after the join (a map-side
+    partial aggregate), and each total becomes a decimal once.
+    """
+    totals = partial_units(matrix, seeds, small_seeds).groupBy("profile_id", "item_id").agg(F.sum("units").alias("units"))
+    return totals.select(
+        "profile_id", "item_id",
+        F.round(from_units(F.col("units"), schemas.PARTIAL, 2 * UNIT_SCALE), 2).cast(schemas.SCORE).alias("score"))
 
 
 def best_first(score: str = "score", item: str = "item_id"):
@@ -100,15 +122,55 @@ def attach_names(recs: DataFrame, names: DataFrame, item: str = "item_id", name:
     return recs.join(n, item, "left")
 
 
-def recommend(matrix: DataFrame, seeds: DataFrame, names: DataFrame | None = None, k: int = 5) -> DataFrame:
+def recommend(matrix: DataFrame, seeds: DataFrame, names: DataFrame | None = None, k: int = 5,
+              small_seeds: bool = False) -> DataFrame:
     """Named top ``k`` of every profile: ``profile_id, rank, item_id, score, name``.
 
     One lazy plan: partial scores, totals, a per-profile top-k window and a
     left join with the catalogue names of the few surviving rows.
     """
-    top = top_k_per_profile(score_profiles(matrix, seeds), k)
+    top = top_k_per_profile(score_profiles(matrix, seeds, small_seeds), k)
     if names is None:
         top = top.withColumn("name", F.lit(None).cast("string"))
     else:
         top = attach_names(top, names)
     return top.select("profile_id", "rank", "item_id", "score", "name")
+
+
+def score_literal_profiles(entries: DataFrame, seed_rows, scale: int = UNIT_SCALE) -> DataFrame:
+    """Scores of a few literal profiles straight from the entries, without
+    building any matrix row.
+
+    ``seed_rows`` is a short Python list of ``(profile_id, item_id, weight)``.
+    Summing ``W[a, b]`` over the chosen books regroups by list:
+
+        score[p, b] = sum over lists L of s_L(b) * (c_{p,L} - w_{p,b})
+
+    with ``c_{p,L}`` the sum of the chosen weights over the entries of ``L``
+    and ``w_{p,b}`` the weight of ``b`` when ``b`` is itself chosen.  So each
+    entry contributes ``pref * (c_{p,L} - w_{p,b})`` and no pair is formed: the
+    work is linear in the entries of the lists that hold a chosen book.  A
+    book is scored when some list pairs it with a chosen entry other than
+    itself, exactly the cells of the matrix.  The chosen ids reach the Parquet
+    scan as a pushed ``IN`` filter.
+    """
+    spark = entries.sparkSession
+    rows = [(str(p), str(i), str(w)) for p, i, w in seed_rows]
+    seeds = (spark.createDataFrame(rows, "profile_id string, item_id string, w string")
+             .groupBy("profile_id", "item_id")
+             .agg(F.max(F.col("w").cast(schemas.SEED_WEIGHT)).alias("w"))
+             .select("profile_id", "item_id", to_units(F.col("w"), scale).alias("sw")))
+    items = sorted({r[1] for r in rows})
+    chosen = entries.where(F.col("item_id").isin(items)).join(F.broadcast(seeds), "item_id")
+    per_list = chosen.groupBy("profile_id", "list_id").agg(
+        F.sum("sw").alias("c"), F.count(F.lit(1)).alias("m"))
+    in_lists = entries.join(per_list, "list_id")
+    marked = in_lists.join(F.broadcast(seeds), ["profile_id", "item_id"], "left")
+    own = F.coalesce(F.col("sw"), F.lit(0))
+    is_chosen = F.when(F.col("sw").isNotNull(), 1).otherwise(0)
+    totals = marked.groupBy("profile_id", "item_id").agg(
+        F.sum(to_units(F.col("pref"), scale) * (F.col("c") - own)).alias("units"),
+        F.max(F.col("m") - is_chosen).alias("pairs"))
+    return totals.where(F.col("pairs") > 0).select(
+        "profile_id", "item_id",
+        F.round(from_units(F.col("units"), schemas.PARTIAL, 2 * scale), 2).cast(schemas.SCORE).alias("score"))

@@ -22,6 +22,11 @@ TOP_K = 5
 SERVING_K = 20
 
 
+def default_seed_rows() -> list[tuple[str, str, int]]:
+    """The fixed profile as ``(profile_id, item_id, weight)`` rows."""
+    return [(DEFAULT_PROFILE_ID, item, DEFAULT_SEED_WEIGHT) for item in DEFAULT_SEED_ITEMS]
+
+
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry store, ``list_entries``."""
     return read_table(spark, data_dir, "list_entries")

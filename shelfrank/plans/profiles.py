@@ -17,7 +17,7 @@ from shelfrank.plans.model import recent_entries
 from shelfrank.sources.profiles import parse_profile_lines as parse_profiles, seeds_from_user_entries as user_seeds
 from shelfrank.sources.tables import read_table
 from shelfrank.functions.encode import score_line
-from shelfrank.config import new_run_dir
+from shelfrank.config import materialize, new_run_dir
 
 
 def profile_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named top 5 of every user, taking the user's own books as chosen books."""
     entries = common.entries(spark, data_dir, "user_id")
     seeds = user_seeds(entries, common.DEFAULT_SEED_WEIGHT)
-    matrix = cooccurrence(entries.select("list_id", "item_id", "pref"), source_items=seeds.select("item_id"))
+    matrix = materialize(cooccurrence(entries.select("list_id", "item_id", "pref"), source_items=seeds.select("item_id")))
     return recommend(matrix, seeds, common.names(spark, data_dir), common.TOP_K)
 
 
@@ -132,7 +132,7 @@ def complete_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five books to add to every list, scored from the list's own books."""
     entries = common.entries(spark, data_dir)
     seeds = list_seeds(entries, common.DEFAULT_SEED_WEIGHT)
-    top = suggest_for_lists(cooccurrence(entries), seeds, common.TOP_K)
+    top = suggest_for_lists(materialize(cooccurrence(entries)), seeds, common.TOP_K)
     named = attach_names(top, common.names(spark, data_dir))
     return named.select(F.col("profile_id").alias("list_id"), "rank", "item_id", "score", "name")
 

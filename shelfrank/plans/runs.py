@@ -46,9 +46,12 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
 
 def run_from_exports(spark: SparkSession, lines: DataFrame, names: DataFrame, seeds: DataFrame,
                      run_dir: str, k: int = 5, stop_after: str | None = None,
-                     built: list | None = None) -> DataFrame:
+                     built: list | None = None, small_seeds: bool = False) -> DataFrame:
     """Run (or resume) the staged job in ``run_dir`` and return the named top k.
 
+    ``small_seeds`` marks ``seeds`` as a literal profile of a few books, which
+    is broadcast into the scoring join.
+
     ``stop_after`` names a stage after which the run raises ``StageStopped``,
     as an interrupted run would end.  ``built``, when given, collects the names
     of the stages this call actually computed.
@@ -72,7 +75,7 @@ def run_from_exports(spark: SparkSession, lines: DataFrame, names: DataFrame, se
     vectors = stage("vectors", lambda: list_vectors(
         exports.export_entries(exports.parse_export_lines(lines))))
     matrix = stage("matrix", lambda: cooccurrence(vector_entries(vectors)), sort_by=["item_a", "item_b"])
-    partials = stage("partials", lambda: partial_scores(matrix, seeds))
+    partials = stage("partials", lambda: partial_scores(matrix, seeds, small_seeds))
     scores = stage("scores", lambda: total_scores(partials))
     ranking = stage("ranking", lambda: rank_all(scores))
     top = ranking.where(F.col("rank") <= k)
@@ -88,7 +91,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 def run_recommender_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full staged run from the raw export files to the fixed profile's named top 5."""
     lines, names, seeds = _inputs(spark, data_dir)
-    return run_from_exports(spark, lines, names, seeds, new_run_dir(spark, "run"), common.TOP_K)
+    return run_from_exports(spark, lines, names, seeds, new_run_dir(spark, "run"), common.TOP_K, small_seeds=True)
 
 
 def resume_recommender_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def resume_recommender_after_stop(spark: SparkSession, data_dir: str) -> DataFra
     lines, names, seeds = _inputs(spark, data_dir)
     run_dir = new_run_dir(spark, "run")
     try:
-        run_from_exports(spark, lines, names, seeds, run_dir, common.TOP_K, stop_after="partials")
+        run_from_exports(spark, lines, names, seeds, run_dir, common.TOP_K, stop_after="partials", small_seeds=True)
     except StageStopped:
         pass
-    return run_from_exports(spark, lines, names, seeds, run_dir, common.TOP_K)
+    return run_from_exports(spark, lines, names, seeds, run_dir, common.TOP_K, small_seeds=True)
