@@ -144,3 +144,15 @@ def catalogue_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_book_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display name of book '23'; no row when the catalogue lacks it."""
     return lookup_name(read_table(spark, data_dir, "books"), common.LOOKUP_ITEM_ID)
+
+
+def approx_matrix_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 heaviest cells estimated from a quarter of the lists."""
+    from shelfrank.operators.approx import heaviest_cells
+    return heaviest_cells(common.entries(spark, data_dir), fraction=0.25, top=100)
+
+
+def list_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor vectors of every list and book, learned by ALS."""
+    from shelfrank.operators.factors import list_item_factors as learn
+    return learn(common.entries(spark, data_dir))

@@ -143,3 +143,21 @@ def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit_rate(with_preference(store, "added_at"), common.TOP_K, common.DEFAULT_SEED_WEIGHT)
 
 
+
+
+def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 books per profile by factor similarity to its chosen books.
+
+    Candidates are the books the chosen books co-occur with; they are ranked
+    by the dot product of learned vectors instead of by co-occurrence weight.
+    """
+    from shelfrank.operators.factors import factor_scores, list_item_factors as learn
+    entries = common.entries(spark, data_dir)
+    seeds = profile_seeds(spark, data_dir)
+    factors = materialize(learn(entries))
+    rows_ = seed_rows(spark, data_dir, seeds)
+    candidates = (rows_.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("candidate"))
+                  .join(seeds.select("profile_id", "item_id"), "item_id")
+                  .select("profile_id", F.col("candidate").alias("item_id")).distinct())
+    top = top_k_rows(factor_scores(candidates, seeds, factors), common.TOP_K)
+    return attach_names(top, common.names(spark, data_dir)).select("profile_id", "rank", "item_id", "score", "name")
