@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
-from shelfrank.functions.numbers import UNIT_SCALE, from_units, to_units
+from shelfrank.functions.numbers import UNIT_SCALE, from_units, rounded_units, to_units
 from shelfrank.operators.skew import salted_join
 
 
@@ -73,16 +73,27 @@ def total_scores(partials: DataFrame) -> DataFrame:
         F.round(F.sum("partial"), 2).cast(schemas.SCORE).alias("score"))
 
 
-def score_profiles(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
-    """Scores of every profile: ``partial_scores`` summed per book and rounded.
+def score_cents(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
+    """``profile_id, item_id, cents``: each score as a BIGINT count of 0.01.
 
     Partials are summed as BIGINT units right after the join (a map-side
-    partial aggregate), and each total becomes a decimal once.
+    partial aggregate) and rounded half-up with integer division, so ranking
+    compares longs rather than decimals.
     """
-    totals = partial_units(matrix, seeds, small_seeds).groupBy("profile_id", "item_id").agg(F.sum("units").alias("units"))
-    return totals.select(
-        "profile_id", "item_id",
-        F.round(from_units(F.col("units"), schemas.PARTIAL, 2 * UNIT_SCALE), 2).cast(schemas.SCORE).alias("score"))
+    totals = partial_units(matrix, seeds, small_seeds).groupBy("profile_id", "item_id").agg(
+        F.sum("units").alias("units"))
+    return totals.select("profile_id", "item_id", rounded_units("units", 2 * UNIT_SCALE, 2).alias("cents"))
+
+
+def cents_to_score(cents: Column) -> Column:
+    """A BIGINT count of 0.01 as an exact DECIMAL(38,2) score."""
+    return from_units(cents, schemas.SCORE, 2)
+
+
+def score_profiles(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
+    """Scores of every profile: ``partial_scores`` summed per book and rounded."""
+    return score_cents(matrix, seeds, small_seeds).select(
+        "profile_id", "item_id", cents_to_score(F.col("cents")).alias("score"))
 
 
 def best_first(score: str = "score", item: str = "item_id"):
@@ -129,7 +140,8 @@ def recommend(matrix: DataFrame, seeds: DataFrame, names: DataFrame | None = Non
     One lazy plan: partial scores, totals, a per-profile top-k window and a
     left join with the catalogue names of the few surviving rows.
     """
-    top = top_k_per_profile(score_profiles(matrix, seeds, small_seeds), k)
+    top = (top_k_per_profile(score_cents(matrix, seeds, small_seeds), k, score="cents")
+           .withColumn("score", cents_to_score(F.col("cents"))))
     if names is None:
         top = top.withColumn("name", F.lit(None).cast("string"))
     else:

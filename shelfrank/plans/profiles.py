@@ -11,7 +11,8 @@ from shelfrank.operators.cooccurrence import cooccurrence
 from shelfrank.operators.entries import with_preference
 from shelfrank.operators.lists import holdout_hit_rate as hit_rate, list_seeds, suggest_for_lists
 from shelfrank.operators.scoring import (
-    attach_names, partial_scores as partials_of, recommend, score_profiles, top_k_per_profile as top_k_rows)
+    attach_names, cents_to_score, partial_scores as partials_of, recommend, score_cents, score_profiles,
+    top_k_per_profile as top_k_rows)
 from shelfrank.plans import common
 from shelfrank.plans.model import recent_entries
 from shelfrank.sources.profiles import parse_profile_lines as parse_profiles, seeds_from_user_entries as user_seeds
@@ -53,8 +54,9 @@ def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_per_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 books of every profile, ranked, without names."""
-    top = top_k_rows(total_scores(spark, data_dir), common.SERVING_K)
-    return top.select("profile_id", "rank", "item_id", "score")
+    seeds = profile_seeds(spark, data_dir)
+    top = top_k_rows(score_cents(seed_rows(spark, data_dir, seeds), seeds), common.SERVING_K, score="cents")
+    return top.select("profile_id", "rank", "item_id", cents_to_score(F.col("cents")).alias("score"))
 
 
 def recommend_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = profile_seeds(spark, data_dir)
     matrix = seed_rows(spark, data_dir, seeds)
     partials = partials_of(matrix, seeds)
-    top = top_k_rows(score_profiles(matrix, seeds), common.TOP_K)
+    top = top_k_rows(score_cents(matrix, seeds), common.TOP_K, score="cents")
     return coverage.explain(top, partials)
 
 
