@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import shared_dir
 from shelfrank.operators import reports
+from shelfrank.operators.approx import heaviest_cells
+from shelfrank.operators.factors import list_item_factors as learn_factors
 from shelfrank.operators.cooccurrence import cooccurrence, item_pairs as pair_rows
-from shelfrank.operators.entries import list_vectors as vectors_of
+from shelfrank.operators.entries import list_vectors as vectors_of, with_preference
 from shelfrank.operators.neighbours import item_neighbours_top_k as neighbours_top_k, named_neighbours
 from shelfrank.plans import common
 from shelfrank.sources.catalogue import catalogue_names as names_of, lookup_name
@@ -94,7 +96,6 @@ def recent_entries(spark: SparkSession, data_dir: str, start=RECENT_START, end=R
     """Entries added in ``[start, end)``; the bounds reach the scan as filters."""
     store = common.store(spark, data_dir)
     recent = store.where((F.col("added_at") >= F.lit(start)) & (F.col("added_at") < F.lit(end)))
-    from shelfrank.operators.entries import with_preference
     return with_preference(recent)
 
 
@@ -148,11 +149,9 @@ def lookup_book_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_matrix_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 heaviest cells estimated from a quarter of the lists."""
-    from shelfrank.operators.approx import heaviest_cells
     return heaviest_cells(common.entries(spark, data_dir), fraction=0.25, top=100)
 
 
 def list_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factor vectors of every list and book, learned by ALS."""
-    from shelfrank.operators.factors import list_item_factors as learn
-    return learn(common.entries(spark, data_dir))
+    return learn_factors(common.entries(spark, data_dir))
