@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import coverage
 from shelfrank.operators.cooccurrence import cooccurrence
 from shelfrank.operators.entries import with_preference
+from shelfrank.operators.hot_rows import recommend_top
 from shelfrank.operators.factors import factor_scores, list_item_factors as learn
 from shelfrank.operators.lists import holdout_hit_rate as hit_rate, list_seeds, suggest_for_lists
 from shelfrank.operators.scoring import (
@@ -128,7 +129,7 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = common.entries(spark, data_dir, "user_id")
     seeds = user_seeds(entries, common.DEFAULT_SEED_WEIGHT)
     matrix = materialize(cooccurrence(entries.select("list_id", "item_id", "pref"), source_items=seeds.select("item_id")))
-    return recommend(matrix, seeds, common.names(spark, data_dir), common.TOP_K)
+    return recommend_top(matrix, seeds, common.names(spark, data_dir), common.TOP_K)
 
 
 def complete_lists(spark: SparkSession, data_dir: str) -> DataFrame:
