@@ -22,8 +22,8 @@ from shelfrank.sources.tables import read_table
 
 #: the recent window of the windowed matrix: the half year before the end of
 #: the data, [start, end) in UTC
-RECENT_START = dt.datetime(2026, 1, 1)
-RECENT_END = dt.datetime(2026, 7, 1)
+RECENT_START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+RECENT_END = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 #: books of the neighbour lookup: the fixed profile's chosen books
 NEIGHBOUR_ITEMS = common.DEFAULT_SEED_ITEMS
