@@ -10,6 +10,9 @@ def split_fields(line: Column, sep: str = "\t") -> Column:
     ``'a\\tb\\t\\t'`` gives ``['a', 'b']``; an empty line gives ``['']``.
     Empty fields in the middle stay, so positions keep their meaning.
     """
+    if len(sep) == 1:
+        # rtrim looks only at the end of the line, which matters for long lines
+        return F.split(F.rtrim(line, F.lit(sep)), _escape(sep))
     pattern = "(" + _escape(sep) + ")+$"
     return F.split(F.regexp_replace(line, pattern, ""), _escape(sep))
 
