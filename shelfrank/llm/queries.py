@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, secrets, sharding, toxicity, urls, word_windows
+from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, toxicity, urls, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -66,3 +66,8 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of 13 words or more that earlier documents hold, as counts and a digest."""
     kept = word_windows.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of one another: the number of shingles and the group of each."""
+    return shingle_join.near_copies(read_table(spark, data_dir, "documents"))
