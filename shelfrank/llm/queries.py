@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, toxicity, urls, word_windows
+from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, toxicity, urls, vector_links, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -71,3 +71,9 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of one another: the number of shingles and the group of each."""
     return shingle_join.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings are nearly equal: links and group of each, and whether it stands for its group."""
+    found = vector_links.similar_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
