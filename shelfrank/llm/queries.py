@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, toxicity, urls, vector_links, word_windows
+from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, suffix_repeats, toxicity, urls, vector_links, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -77,3 +77,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embeddings are nearly equal: links and group of each, and whether it stands for its group."""
     found = vector_links.similar_vectors(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that stand anywhere else too, as counts and a digest."""
+    kept = suffix_repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import components
-from shelfrank.llm.repeats import anywhere, identified, part_count, repeated_places, with_places
+from shelfrank.llm.repeats import NO_ID, anywhere, identified, part_count, repeated_places, with_places
 from shelfrank.llm.storage import stored
 from shelfrank.llm.texts import LOWER, NOT_SPACE, mixed, split_words, window_hashes
 
@@ -55,7 +55,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def profiles(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``id``, ``n``, a digest ``same`` of each text's set, and ``shared``.
+    """``doc_id``, ``id``, ``mark``, ``n``, a digest ``same`` of each text's set, and ``shared``.
 
     ``shared`` packs the shingles that other texts hold too, if they are enough
     for a match; else it is null.
@@ -76,13 +76,13 @@ def profiles(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -
             found = np.unique(at[order[bounds[i]: bounds[i + 1]]])
             same.append(int(mixed(own + np.uint64(len(own))).sum().astype(np.int64)) if len(own) else None)
             shared.append(own[found].tobytes() if len(own) and 100 * len(found) >= percent * len(own) else None)
-        return pa.table([batch.column("doc_id"), batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.int64()),
-                         pa.array(shared, pa.binary())], names=["doc_id", "id", "n", "same", "shared"])
+        return pa.table([batch.column("doc_id"), batch.column("id"), batch.column("mark"), pa.array([len(s) for s in sets], pa.int64()),
+                         pa.array(same, pa.int64()), pa.array(shared, pa.binary())], names=["doc_id", "id", "mark", "n", "same", "shared"])
 
     texts = identified(docs, doc_id, text)
     parts = part_count(texts)
     blocks = stored(repeated_places(texts, keys_of, anywhere, parts), "shingles")
-    return stored(with_places(texts, blocks, parts, described, "doc_id long, id long, n long, same long, shared binary"), "shingles")
+    return stored(with_places(texts, blocks, parts, described, "doc_id long, id long, mark int, n long, same long, shared binary"), "shingles")
 
 
 def first_shingles(sets: DataFrame, percent: int, orders: int) -> DataFrame:
@@ -115,15 +115,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a long, b long")
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
-
-    Words are set apart by ASCII white space and compared after lower-casing
-    A-Z.  Two texts link if their shared shingles are at least ``percent``
-    hundredths of all their shingles together.  A text without words has no
-    shingles and no links.  Rows without an id can link others, but count as
-    last; where nothing else is reached, ``component_id`` is null too.
-    """
+def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """What ``near_copies`` returns, with ``id`` and ``mark`` of each row and its ``group``, which is null for texts without words."""
     texts = profiles(docs, doc_id, text, size, percent)
     classes = texts.where("shared IS NOT NULL").groupBy(F.col("same").alias("node")).agg(F.min("n").alias("n"), F.min("shared").alias("shared"))
     sets = stored(classes, "shingles")
@@ -150,7 +143,33 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     least = texts.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("least"))
     least = least.join(groups.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
     first = least.groupBy("component").agg(F.min("least").alias("first"))
-    named = least.join(first, "component").select("same", "first")
+    named = least.join(first, "component").select("same", "first", "component")
     component = F.coalesce("first", "id")
     return texts.join(named, "same", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(component < F.lit(2**63 - 1), component).alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.when(component < F.lit(NO_ID), component).alias("component_id"), "id", "mark", F.col("component").alias("group"))
+
+
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
+
+    Words are set apart by ASCII white space and compared after lower-casing
+    A-Z.  Two texts link if their shared shingles are at least ``percent``
+    hundredths of all their shingles together.  A text without words has no
+    shingles and no links.  Rows without an id can link others, but count as
+    last; where nothing else is reached, ``component_id`` is null too.
+    """
+    return copy_groups(docs, doc_id, text, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that with the smallest id.
+
+    Where rows share that id, the smallest hash of their texts decides, and of
+    equal rows one stays.  Texts without words have no copies and all stay.
+    """
+    first = stored(copy_groups(docs, doc_id, text, size, percent).where("group IS NOT NULL").groupBy("group").agg(
+        F.min(F.struct("id", "mark")).alias("first")).select(F.col("first.id").alias("_id"), F.col("first.mark").alias("_mark")), "shingles")
+    key = F.col(doc_id).cast("long")
+    rows = docs.withColumns({"_id": F.coalesce(key, F.lit(NO_ID)), "_mark": F.hash(key, F.coalesce(text, F.lit("")))})
+    worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return rows.where(worded).join(first, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).unionByName(rows.where(~worded)).drop("_id", "_mark")
