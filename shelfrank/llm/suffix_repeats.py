@@ -30,8 +30,8 @@ LENGTH, GRAM = 200, 32
 #: bits of a place beside the hash by which anchors are chosen
 PLACE_BITS = 30
 
-#: bytes of text whose anchors are computed at once
-BLOCK_BYTES = 2 << 20
+#: bytes of text whose anchors are computed at once, and whose suffixes are sorted at once
+BLOCK_BYTES, SORTED_BYTES = 2 << 20, 512 << 10
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -125,6 +125,16 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
 
 
+def sorted_together(units: np.ndarray, group: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """``units``, which are in order of their group, in pieces of whole groups of about ``SORTED_BYTES``."""
+    new = np.flatnonzero(np.diff(group, prepend=-1))
+    before = (np.cumsum(sizes) - sizes)[new]
+    while len(new):
+        end = max(1, int(np.searchsorted(before, before[0] + SORTED_BYTES)))
+        yield units[new[0]: new[end] if end < len(new) else len(units)]
+        new, before = new[end:], before[end:]
+
+
 def repeated_runs(units: pa.Array, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of repeated strings inside units: the unit of each run, and its first and last start there.
 
@@ -141,8 +151,9 @@ def repeated_runs(units: pa.Array, keys: np.ndarray, length: int) -> tuple[np.nd
     many = np.flatnonzero(counts > 1)
     first.append(np.zeros(len(many), np.int64)), last.append(sizes[many] - length), of.append(many)
     unsure = np.flatnonzero(variants[group] > 1)
-    if len(unsure):
-        chosen = distinct.take(pa.array(unsure))
+    unsure = unsure[np.argsort(group[unsure], kind="stable")]
+    for some in sorted_together(unsure, group[unsure], sizes[unsure]):
+        chosen = distinct.take(pa.array(some))
         offsets = np.frombuffer(chosen.buffers()[1], np.int64)[: len(chosen) + 1]
         data = np.frombuffer(chosen.buffers()[2], np.uint8)[: offsets[-1]]
         spans = np.diff(offsets) - length + 1
@@ -151,8 +162,8 @@ def repeated_runs(units: pa.Array, keys: np.ndarray, length: int) -> tuple[np.nd
         found[starts] = repeated_starts(data, starts, length)
         a, b = runs(found)
         unit = np.searchsorted(offsets, a, side="right") - 1
-        once = counts[unsure[unit]] == 1
-        first.append((a - offsets[unit])[once]), last.append((b - offsets[unit])[once]), of.append(unsure[unit[once]])
+        once = counts[some[unit]] == 1
+        first.append((a - offsets[unit])[once]), last.append((b - offsets[unit])[once]), of.append(some[unit[once]])
     first, last, of = (np.concatenate(x) for x in (first, last, of))
     # every unit gets the runs of its distinct form
     order = np.argsort(of, kind="stable")
