@@ -10,9 +10,11 @@ monotone queue holds ready.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -47,32 +49,28 @@ class WordTokens:
     def clear(self) -> None:
         """Forget all words; entry 0 is the end of a document."""
         self.known: dict[bytes, int] = {}
-        self.ids, self.sizes = [np.array([self.end_id], np.uint32)], [1]
-        self.closes = [True]
+        self.ids, self.sizes, self.closes = np.array([self.end_id], np.uint32), np.ones(1, np.int64), np.ones(1, bool)
 
     def entries(self, vocabulary: list[bytes]) -> np.ndarray:
         if len(self.known) + len(vocabulary) > KNOWN_WORDS:
             self.clear()
         new = [w for w in vocabulary if w not in self.known]
-        for word, coded in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = len(self.sizes)
-            self.ids.append(np.array(coded.ids, np.uint32))
-            self.sizes.append(len(coded.ids))
-            self.closes.append(word[-1:] in b".!?")
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, coded), np.int64, len(coded)))
+        self.closes = np.append(self.closes, np.fromiter((w.endswith((b".", b"!", b"?")) for w in new), bool, len(new)))
         return np.fromiter(map(self.known.__getitem__, vocabulary), np.int64, len(vocabulary))
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the texts, where each text ends, and where sentences end."""
         words = split_words(texts)
         entries = np.insert(self.entries(words.vocabulary.to_pylist())[words.codes], words.rows[1:], 0)
-        flat = np.concatenate(self.ids)
-        self.ids = [flat]
-        sizes = np.array(self.sizes)
-        starts = np.cumsum(sizes) - sizes
-        own = sizes[entries]
+        starts = np.cumsum(self.sizes) - self.sizes
+        own = self.sizes[entries]
         ends = np.cumsum(own)
-        ids = flat[np.arange(ends[-1]) + np.repeat(starts[entries] - ends + own, own)]
-        return ids, ends[entries == 0], ends[np.array(self.closes)[entries]]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts[entries] - ends + own, own)]
+        return ids, ends[entries == 0], ends[self.closes[entries]]
 
 
 def best_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
@@ -108,12 +106,13 @@ def best_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
 
 def cut_places(total: int, text_ends: np.ndarray, sentence_ends: np.ndarray, step: int) -> tuple[list[int], list[int]]:
     """All places where a sequence may end, and what a cut there costs."""
-    good = np.union1d([0, total], sentence_ends)
-    gaps = np.diff(good)
-    inner = [np.arange(a + step, b, step) for a, b in zip(good[:-1][gaps > step], good[1:][gaps > step])]
-    places = np.union1d(good, np.concatenate(inner)) if inner else good
-    costs = np.where(np.isin(places, good), SENTENCE_CUT, INNER_CUT)
-    costs[np.isin(places, text_ends)] = 0
+    good, free = np.zeros(total + 1, bool), np.zeros(total + 1, bool)
+    good[0] = good[total] = good[sentence_ends] = free[text_ends] = True
+    places = np.flatnonzero(good)
+    far = np.flatnonzero(np.diff(places) > step)
+    inner = [np.arange(places[i] + step, places[i + 1], step) for i in far]
+    places = np.sort(np.concatenate([places, *inner]))
+    costs = np.where(free[places], 0, np.where(good[places], SENTENCE_CUT, INNER_CUT))
     return places.astype(int).tolist(), costs.tolist()
 
 
@@ -133,6 +132,7 @@ def pack(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: tuple[s
     schema = with_fields(rows.drop("_text").schema, PIECES + ", ids array<int>" * with_ids)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         words = WordTokens(Tokenizer.from_str(content), end_id)
         sequence = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "_text"):
