@@ -12,17 +12,23 @@ from pyspark.sql.types import DecimalType
 
 #: an optional sign, digits with an optional point (at least one digit),
 #: an optional exponent
-STRICT_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+STRICT_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 #: an optional sign and ASCII digits
-STRICT_INTEGER = r"^[+-]?[0-9]+$"
+STRICT_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def strict_decimal(text: Column, dtype: DecimalType) -> Column:
     """Parse ``text`` as a decimal of ``dtype``, rounding half-up to its scale.
 
-    Returns NULL for text that is not a strict number or does not fit.
+    Returns NULL for text that is not a strict number or does not fit.  An
+    exponent that moves all digits out of range decides the result by itself,
+    since a cast would first write the number out in full.
     """
-    return F.when(text.rlike(STRICT_NUMBER), text.try_cast(dtype))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    shift = F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), F.lit(-(2**62))).otherwise(F.lit(2**62)))
+    zero = text.rlike(r"\A[+-]?[0.]+[eE]")
+    far = (text.contains("e") | text.contains("E")) & (F.abs(shift) > F.length(text) + 2 * dtype.precision)
+    return F.when(text.rlike(STRICT_NUMBER), F.when(far, F.when(zero | (shift < 0), F.lit(0).cast(dtype))).otherwise(text.try_cast(dtype)))
 
 
 def strict_bigint(text: Column) -> Column:

@@ -106,3 +106,16 @@ def test_score_text_layouts(spark):
     ranking = spark.createDataFrame([("10\t43.5",), ("11\t1.0E7",)], "line string")
     assert sorted((r.item_id, r.score) for r in read_score_text(ranking, "ranking").collect()) == [
         ("10", Decimal("43.50")), ("11", Decimal("10000000.00"))]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DecimalType
+
+    from shelfrank.functions.numbers import strict_bigint, strict_decimal
+
+    texts = ["4", "4\n", "5\r", "1e-50000000", "1e50000000", "0e999999999999999999999", "12e-1", "-1e-99999999999999999999"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", strict_bigint(F.col("t")), strict_decimal(F.col("t"), DecimalType(12, 4)).cast("double")).orderBy("i").collect()
+    assert [r[1] for r in got] == [4, None, None, None, None, None, None, None]
+    assert [r[2] for r in got] == [4.0, None, None, 0.0, None, 0.0, 1.2, 0.0]
