@@ -198,6 +198,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         known = np.unique(whole[row] + at)
         for first, data, offsets in blocks_of(batch.column("text")):
             starts, owner, hashes = owners(data, offsets, length)
+            if not len(starts):
+                continue
             new = np.flatnonzero(np.diff(owner, prepend=-1))
             ends = starts[np.append(new[1:], len(starts)) - 1] + length
             begins, anchors = starts[new], owner[new]
