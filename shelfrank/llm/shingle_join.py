@@ -4,23 +4,22 @@ Two texts can only reach the threshold if they share a shingle among the first
 few of each, under any order of all shingles that both follow.  Several orders
 are used.  All begin with the shingles that no other text holds: a text whose
 first few are all such cannot match anything, and most texts end there.  The
-rest follow by a different hash in each order, and a pair is compared only if
-it meets under every order.
+rest follow by a different hash in each order.  Pairs are found by the first
+order, and compared only if they meet under all others too.
 
 Texts with equal sets stand for one another.  In large groups of near copies,
-each text is first compared with a few chosen ones; after that only pairs that
-are still in different groups are left to compare, so a group doesn't cost the
-square of its size.
+each text is first compared with the most typical one, which has the fewest
+shingles of its own.  After that only pairs that are still in different groups
+are left to compare, so a group doesn't cost the square of its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import components
@@ -34,9 +33,6 @@ SHINGLE, PERCENT = 5, 75
 #: number of shingle orders under which a pair has to meet
 ORDERS = 3
 
-#: texts of each shingle that all others with it are compared with first
-HUBS = 2
-
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle as a whole."""
@@ -85,60 +81,83 @@ def profiles(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -
     return stored(with_places(texts, blocks, parts, described, "doc_id long, id long, mark int, n long, same long, shared binary"), "shingles")
 
 
-def first_shingles(sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """The shingles by which a set can match, under each order: ``ordering``, ``shingle``, ``node`` and ``n``."""
+def prefix(shared: np.ndarray, n: int, percent: int, ordering: int) -> np.ndarray:
+    """The shared shingles among the first ``n - ceil(n * percent / 100) + 1`` of a set of ``n``, those held by no other text coming first."""
+    return shared[np.argsort(mixed(shared + np.uint64(ordering)))[:max(0, len(shared) + 1 + -n * percent // 100)]]
+
+
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a set can match under the first order: ``shingle`` with ``node``, ``n``, ``m`` and ``component``."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, n, packed in zip(*(batch.column(c).to_pylist() for c in ("node", "n", "shared"))):
-                shared = np.frombuffer(packed, np.uint64)
-                # n - ceil(n * percent / 100) + 1 come first; those held by no other text are among them
-                most = n - -(-n * percent // 100) + 1 - (n - len(shared))
-                firsts = [shared[np.argsort(mixed(shared + np.uint64(i)))[:most]] for i in range(orders)]
-                size = sum(map(len, firsts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.arange(orders), [len(f) for f in firsts]), pa.int32()), pa.array(np.concatenate(firsts).view(np.int64)),
-                     pa.array(np.full(size, node)), pa.array(np.full(size, n))], names=["ordering", "shingle", "node", "n"])
+            firsts = [prefix(np.frombuffer(packed, np.uint64), n, percent, 0) for n, packed in zip(*(batch.column(c).to_pylist() for c in ("n", "shared")))]
+            row = pa.array(np.repeat(np.arange(len(firsts)), [len(f) for f in firsts]))
+            shingles = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([shingles, *(batch.column(c).take(row) for c in ("node", "n", "m", "component"))], names=["shingle", "node", "n", "m", "component"])
+
+    return stored(sets.mapInArrow(listed, "shingle long, node long, n long, m long, component long"), "shingles")
 
-    return sets.mapInArrow(listed, "ordering int, shingle long, node long, n long")
+
+def can_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets could reach the threshold if they had all in common that their ``m`` shared shingles allow."""
+    common = F.least(a + ".m", b + ".m")
+    return 100 * common >= percent * (F.col(a + ".n") + F.col(b + ".n") - common)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, by exact comparison."""
+    """The pairs ``a``, ``b`` that meet under all other orders too and whose sets are similar enough, by exact comparison."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, other = ([np.frombuffer(s, np.uint64) for s in batch.column(c).to_pylist()] for c in ("shared_a", "shared_b"))
-            common = np.array([len(x) + len(y) - len(np.union1d(x, y)) for x, y in zip(own, other)], np.int64)
-            whole = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy() - common
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * whole))
+            known: dict[int, tuple[np.ndarray, list[frozenset]]] = {}
+
+            def described(node: int, n: int, packed: bytes) -> tuple[np.ndarray, list[frozenset]]:
+                if node not in known:
+                    shared = np.frombuffer(packed, np.uint64)
+                    known[node] = shared, [frozenset(prefix(shared, n, percent, i).tolist()) for i in range(1, ORDERS)]
+                return known[node]
+
+            linked = []
+            for a, n_a, shared_a, b, n_b, shared_b in zip(*(batch.column(c).to_pylist() for c in ("a", "n_a", "shared_a", "b", "n_b", "shared_b"))):
+                (x, firsts_x), (y, firsts_y) = described(a, n_a, shared_a), described(b, n_b, shared_b)
+                met = not any(p.isdisjoint(q) for p, q in zip(firsts_x, firsts_y))
+                common = len(x) + len(y) - len(np.union1d(x, y)) if met else 0
+                linked.append(met and 100 * common >= percent * (n_a + n_b - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     side = lambda c: sets.select(F.col("node").alias(c), F.col("n").alias("n_" + c), F.col("shared").alias("shared_" + c))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a long, b long")
 
 
+def pairs_of(rows: DataFrame) -> DataFrame:
+    """Each pair of the nodes ``a.node`` and ``b.node`` once, the smaller first."""
+    return rows.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """What ``near_copies`` returns, with ``id`` and ``mark`` of each row and its ``group``, which is null for texts without words."""
     texts = profiles(docs, doc_id, text, size, percent)
     classes = texts.where("shared IS NOT NULL").groupBy(F.col("same").alias("node")).agg(F.min("n").alias("n"), F.min("shared").alias("shared"))
-    sets = stored(classes, "shingles")
-    firsts = stored(first_shingles(sets, percent, ORDERS), "shingles")
-    alike = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-
-    hubs = (firsts.where("ordering = 0").groupBy("shingle").agg(*(F.min_by(F.struct("node", "n"), F.xxhash64("node", F.lit(i))).alias("hub{}".format(i)) for i in range(HUBS)))
-            .select("shingle", F.explode(F.array_distinct(F.array(*("hub{}".format(i) for i in range(HUBS))))).alias("hub")))
-    near = (firsts.where("ordering = 0").join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & alike(F.col("n"), F.col("hub.n")))
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    sets = stored(classes.select("*", (F.octet_length("shared") / 8).cast("long").alias("m"), F.col("node").alias("component")), "shingles")
+
+    # the most typical text of a group has the fewest shingles of its own; a second one is taken at random
+    firsts = first_shingles(sets, percent)
+    node = F.struct("node", "n", "m")
+    hubs = firsts.groupBy("shingle").agg(F.max_by(node, F.struct(F.col("m") / F.col("n"), "node")).alias("typical"), F.min_by(node, F.xxhash64("node")).alias("other"))
+    hubs = hubs.select("shingle", F.explode(F.array_distinct(F.array("typical", "other"))).alias("hub")).select("shingle", "hub.*")
+    near = pairs_of(firsts.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & can_link("a", "b", percent)))
+    near = stored(near, "shingles")
     links = stored(verified(near, sets, percent), "shingles")
     groups = components(links)
 
-    grouped = stored(firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "shingles")
-    several = grouped.groupBy("ordering", "shingle").agg((F.min("component") < F.max("component")).alias("several")).where("several").drop("several")
-    open_rows = grouped.join(several, ["ordering", "shingle"])
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    met = [a.where(F.col("ordering") == i).join(b.where(F.col("ordering") == i), "shingle").where(
-        (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & alike(F.col("a.n"), F.col("b.n")))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct() for i in range(ORDERS)]
-    rest = reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), met).join(near, ["a", "b"], "left_anti")
-    groups = components(links.union(verified(rest, sets, percent)))
+    # what is left: pairs in different components, at least one of them outside the typical text's
+    grouped = sets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = first_shingles(grouped, percent)
+    several = firsts.groupBy("shingle").agg(F.max_by("component", F.struct(F.col("m") / F.col("n"), "node")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    several = several.where("low < high").select("shingle", "main")
+    outside = firsts.join(several, "shingle").where("component <> main")
+    rest = pairs_of(outside.alias("a").join(firsts.alias("b"), "shingle").where(
+        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link("a", "b", percent)))
+    groups = components(links.union(verified(rest.join(near, ["a", "b"], "left_anti"), sets, percent)))
 
     least = texts.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("least"))
     least = least.join(groups.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
