@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.llm.components import components
 from shelfrank.llm.repeats import NO_ID, anywhere, identified, part_count, repeated_places, with_places
@@ -87,26 +88,39 @@ def prefix(shared: np.ndarray, n: int, percent: int, ordering: int) -> np.ndarra
 
 
 def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which a set can match under the first order: ``shingle`` with ``node``, ``n``, ``m`` and ``component``."""
+    """The shingles by which a set can match under the first order: ``shingle`` and all columns of ``sets`` but ``shared``."""
+    rows = sets.drop("shared")
+    schema = StructType.fromDDL("shingle long").fields + rows.schema.fields
+    names = [field.name for field in schema]
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts = [prefix(np.frombuffer(packed, np.uint64), n, percent, 0) for n, packed in zip(*(batch.column(c).to_pylist() for c in ("n", "shared")))]
             row = pa.array(np.repeat(np.arange(len(firsts)), [len(f) for f in firsts]))
             shingles = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([shingles, *(batch.column(c).take(row) for c in ("node", "n", "m", "component"))], names=["shingle", "node", "n", "m", "component"])
+            yield pa.RecordBatch.from_arrays([shingles, *(batch.column(c).take(row) for c in names[1:])], names=names)
+
+    return stored(sets.mapInArrow(listed, StructType(schema)), "shingles")
+
 
-    return stored(sets.mapInArrow(listed, "shingle long, node long, n long, m long, component long"), "shingles")
+def can_link(percent: int, most: Column | None = None) -> Column:
+    """Whether the sets of ``a`` and ``b`` reach the threshold if they have ``most`` shingles in common, or all that their ``m`` shared ones allow."""
+    common = F.least("a.m", "b.m") if most is None else F.least("a.m", "b.m", most)
+    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
 
 
-def can_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets could reach the threshold if they had all in common that their ``m`` shared shingles allow."""
-    common = F.least(a + ".m", b + ".m")
-    return 100 * common >= percent * (F.col(a + ".n") + F.col(b + ".n") - common)
+def most_common() -> Column:
+    """The most shingles that ``a`` and ``b`` can have in common if both were compared with one text ``ref``; else null.
+
+    They share at most what each has in common with that text, and of the rest at most what each has left.
+    """
+    own = F.least("a.in_ref", "b.in_ref") + F.least(F.col("a.m") - F.col("a.in_ref"), F.col("b.m") - F.col("b.in_ref"))
+    return F.when(F.col("a.ref") == F.col("b.ref"), own)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that meet under all other orders too and whose sets are similar enough, by exact comparison."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that meet under all other orders too: how many shingles they have in ``common``, and whether they are ``linked``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[int, tuple[np.ndarray, list[frozenset]]] = {}
 
@@ -116,16 +130,17 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     known[node] = shared, [frozenset(prefix(shared, n, percent, i).tolist()) for i in range(1, ORDERS)]
                 return known[node]
 
-            linked = []
+            found = []
             for a, n_a, shared_a, b, n_b, shared_b in zip(*(batch.column(c).to_pylist() for c in ("a", "n_a", "shared_a", "b", "n_b", "shared_b"))):
                 (x, firsts_x), (y, firsts_y) = described(a, n_a, shared_a), described(b, n_b, shared_b)
-                met = not any(p.isdisjoint(q) for p, q in zip(firsts_x, firsts_y))
-                common = len(x) + len(y) - len(np.union1d(x, y)) if met else 0
-                linked.append(met and 100 * common >= percent * (n_a + n_b - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                if not any(p.isdisjoint(q) for p, q in zip(firsts_x, firsts_y)):
+                    common = len(x) + len(y) - len(np.union1d(x, y))
+                    found.append((a, b, common, 100 * common >= percent * (n_a + n_b - common)))
+            yield pa.RecordBatch.from_pylist([dict(zip(("a", "b", "common", "linked"), f)) for f in found], schema=fields)
 
+    fields = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("common", pa.int64()), ("linked", pa.bool_())])
     side = lambda c: sets.select(F.col("node").alias(c), F.col("n").alias("n_" + c), F.col("shared").alias("shared_" + c))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compared, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(counted, "a long, b long, common long, linked boolean")
 
 
 def pairs_of(rows: DataFrame) -> DataFrame:
@@ -137,27 +152,31 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
     """What ``near_copies`` returns, with ``id`` and ``mark`` of each row and its ``group``, which is null for texts without words."""
     texts = profiles(docs, doc_id, text, size, percent)
     classes = texts.where("shared IS NOT NULL").groupBy(F.col("same").alias("node")).agg(F.min("n").alias("n"), F.min("shared").alias("shared"))
-    sets = stored(classes.select("*", (F.octet_length("shared") / 8).cast("long").alias("m"), F.col("node").alias("component")), "shingles")
+    sets = stored(classes.withColumn("m", (F.octet_length("shared") / 8).cast("long")), "shingles")
 
     # the most typical text of a group has the fewest shingles of its own; a second one is taken at random
     firsts = first_shingles(sets, percent)
     node = F.struct("node", "n", "m")
     hubs = firsts.groupBy("shingle").agg(F.max_by(node, F.struct(F.col("m") / F.col("n"), "node")).alias("typical"), F.min_by(node, F.xxhash64("node")).alias("other"))
     hubs = hubs.select("shingle", F.explode(F.array_distinct(F.array("typical", "other"))).alias("hub")).select("shingle", "hub.*")
-    near = pairs_of(firsts.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & can_link("a", "b", percent)))
+    near = pairs_of(firsts.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & can_link(percent)))
     near = stored(near, "shingles")
-    links = stored(verified(near, sets, percent), "shingles")
+    tested = stored(compared(near, sets, percent), "shingles")
+    links = tested.where("linked").select("a", "b")
     groups = components(links)
 
     # what is left: pairs in different components, at least one of them outside the typical text's
-    grouped = sets.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    refs = tested.select(F.col("a").alias("node"), F.col("b").alias("ref"), "common").union(tested.select("b", "a", "common"))
+    refs = refs.groupBy("node").agg(F.max(F.struct("common", "ref")).alias("best")).select("node", "best.ref", F.col("best.common").alias("in_ref"))
+    grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(refs, "node", "left")
     firsts = first_shingles(grouped, percent)
     several = firsts.groupBy("shingle").agg(F.max_by("component", F.struct(F.col("m") / F.col("n"), "node")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     several = several.where("low < high").select("shingle", "main")
     outside = firsts.join(several, "shingle").where("component <> main")
     rest = pairs_of(outside.alias("a").join(firsts.alias("b"), "shingle").where(
-        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link("a", "b", percent)))
-    groups = components(links.union(verified(rest.join(near, ["a", "b"], "left_anti"), sets, percent)))
+        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, most_common())))
+    more = compared(rest.join(near, ["a", "b"], "left_anti"), sets, percent).where("linked").select("a", "b")
+    groups = components(links.union(more))
 
     least = texts.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("least"))
     least = least.join(groups.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
