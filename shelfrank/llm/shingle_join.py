@@ -88,17 +88,18 @@ def prefix(shared: np.ndarray, n: int, percent: int, ordering: int) -> np.ndarra
 
 
 def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which a set can match under the first order: ``shingle`` and all columns of ``sets`` but ``shared``."""
+    """The shingles by which a set can match under the first order: ``shingle``, its ``place`` among them and all columns of ``sets`` but ``shared``."""
     rows = sets.drop("shared")
-    schema = StructType.fromDDL("shingle long").fields + rows.schema.fields
+    schema = StructType.fromDDL("shingle long, place long").fields + rows.schema.fields
     names = [field.name for field in schema]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts = [prefix(np.frombuffer(packed, np.uint64), n, percent, 0) for n, packed in zip(*(batch.column(c).to_pylist() for c in ("n", "shared")))]
             row = pa.array(np.repeat(np.arange(len(firsts)), [len(f) for f in firsts]))
+            place = pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in firsts)]))
             shingles = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([shingles, *(batch.column(c).take(row) for c in names[1:])], names=names)
+            yield pa.RecordBatch.from_arrays([shingles, place, *(batch.column(c).take(row) for c in names[2:])], names=names)
 
     return stored(sets.mapInArrow(listed, StructType(schema)), "shingles")
 
@@ -165,7 +166,8 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
     links = tested.where("linked").select("a", "b")
     groups = components(links)
 
-    # what is left: pairs in different components, at least one of them outside the typical text's
+    # what is left: pairs in different components, at least one of them outside the typical text's;
+    # where two sets first meet, they can have no more in common than either holds from that place on
     refs = tested.select(F.col("a").alias("node"), F.col("b").alias("ref"), "common").union(tested.select("b", "a", "common"))
     refs = refs.groupBy("node").agg(F.max(F.struct("common", "ref")).alias("best")).select("node", "best.ref", F.col("best.common").alias("in_ref"))
     grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(refs, "node", "left")
@@ -174,7 +176,7 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
     several = several.where("low < high").select("shingle", "main")
     outside = firsts.join(several, "shingle").where("component <> main")
     rest = pairs_of(outside.alias("a").join(firsts.alias("b"), "shingle").where(
-        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, most_common())))
+        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, F.least(most_common(), F.col("a.m") - F.col("a.place"), F.col("b.m") - F.col("b.place")))))
     more = compared(rest.join(near, ["a", "b"], "left_anti"), sets, percent).where("linked").select("a", "b")
     groups = components(links.union(more))
 
