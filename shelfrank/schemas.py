@@ -17,8 +17,6 @@ WEIGHT = T.DecimalType(38, 4)
 IMPORTED_WEIGHT = T.DecimalType(24, 4)
 #: weight a profile gives a chosen book
 SEED_WEIGHT = T.DecimalType(12, 4)
-#: weight narrowed so that weight * seed weight stays exact at 8 places
-WEIGHT_FOR_PRODUCT = T.DecimalType(25, 4)
 #: weight(a) * W[a, b] before summing
 PARTIAL = T.DecimalType(38, 8)
 #: a rounded score

@@ -42,15 +42,3 @@ def read_catalogue_jdbc(spark: SparkSession, url: str, table: str, properties: d
     if num_partitions:
         opts["numPartitions"] = str(num_partitions)
     return spark.read.jdbc(url, table, properties=opts).select("item_id", "name")
-
-
-def write_catalogue_jdbc(books: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Store ``books (item_id, name)`` in a database table with text columns.
-
-    Both columns are declared VARCHAR so that the database can compare them
-    (some databases map Spark strings to CLOB, which cannot be compared).
-    """
-    (books.select("item_id", "name").write
-     .option("createTableColumnTypes", "item_id VARCHAR(1024), name VARCHAR(32000)")
-     .mode("overwrite")
-     .jdbc(url, table, properties=dict(properties or {})))
