@@ -34,6 +34,9 @@ SHINGLE, PERCENT = 5, 75
 #: number of shingle orders under which a pair has to meet
 ORDERS = 3
 
+#: a set's sketch: 64 bits in each of these columns
+SKETCH = ["bits_{}".format(i) for i in range(4)]
+
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle as a whole."""
@@ -87,40 +90,48 @@ def prefix(shared: np.ndarray, n: int, percent: int, ordering: int) -> np.ndarra
     return shared[np.argsort(mixed(shared + np.uint64(ordering)))[:max(0, len(shared) + 1 + -n * percent // 100)]]
 
 
+def sketch(shared: np.ndarray) -> np.ndarray:
+    """One bit for each value of the shingles' upper bits: whether an odd number of them has it.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    size = 64 * len(SKETCH)
+    values = (shared >> np.uint64(32)).astype(np.int64) * size >> 32
+    return np.packbits((np.bincount(values, minlength=size) & 1).astype(np.uint8)).view(np.int64)
+
+
 def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which a set can match under the first order: ``shingle``, its ``place`` among them and all columns of ``sets`` but ``shared``."""
+    """The shingles by which a set can match under the first order: ``shingle``, its ``place`` among them, the set's sketch, and all columns of ``sets`` but ``shared``."""
     rows = sets.drop("shared")
-    schema = StructType.fromDDL("shingle long, place long").fields + rows.schema.fields
+    schema = StructType.fromDDL("shingle long, place long, " + ", ".join(name + " long" for name in SKETCH)).fields + rows.schema.fields
     names = [field.name for field in schema]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts = [prefix(np.frombuffer(packed, np.uint64), n, percent, 0) for n, packed in zip(*(batch.column(c).to_pylist() for c in ("n", "shared")))]
+            shared = [np.frombuffer(packed, np.uint64) for packed in batch.column("shared").to_pylist()]
+            firsts = [prefix(own, n, percent, 0) for own, n in zip(shared, batch.column("n").to_pylist())]
             row = pa.array(np.repeat(np.arange(len(firsts)), [len(f) for f in firsts]))
+            sketches = np.array([sketch(own) for own in shared], np.int64).reshape(-1, len(SKETCH)).T
             place = pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in firsts)]))
             shingles = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([shingles, place, *(batch.column(c).take(row) for c in names[2:])], names=names)
+            own = [pa.array(bits).take(row) for bits in sketches] + [batch.column(c).take(row) for c in names[2 + len(SKETCH):]]
+            yield pa.RecordBatch.from_arrays([shingles, place, *own], names=names)
 
     return stored(sets.mapInArrow(listed, StructType(schema)), "shingles")
 
 
-def can_link(percent: int, most: Column | None = None) -> Column:
-    """Whether the sets of ``a`` and ``b`` reach the threshold if they have ``most`` shingles in common, or all that their ``m`` shared ones allow."""
-    common = F.least("a.m", "b.m") if most is None else F.least("a.m", "b.m", most)
-    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
-
+def can_link(percent: int, left_a: str = "a.m", left_b: str = "b.m") -> Column:
+    """Whether the sets of ``a`` and ``b`` can reach the threshold if no more than ``left_a`` and ``left_b`` of their shingles can be common.
 
-def most_common() -> Column:
-    """The most shingles that ``a`` and ``b`` can have in common if both were compared with one text ``ref``; else null.
-
-    They share at most what each has in common with that text, and of the rest at most what each has left.
+    The bits in which their sketches differ stand for shingles that only one of them holds.
     """
-    own = F.least("a.in_ref", "b.in_ref") + F.least(F.col("a.m") - F.col("a.in_ref"), F.col("b.m") - F.col("b.in_ref"))
-    return F.when(F.col("a.ref") == F.col("b.ref"), own)
+    differing = " + ".join("bit_count(a.{0} ^ b.{0})".format(bits) for bits in SKETCH)
+    common = F.expr("least({}, {}, (a.m + b.m - ({})) div 2)".format(left_a, left_b, differing))
+    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that meet under all other orders too: how many shingles they have in ``common``, and whether they are ``linked``."""
+    """The pairs ``a``, ``b`` that meet under all other orders too and reach the threshold."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[int, tuple[np.ndarray, list[frozenset]]] = {}
@@ -136,12 +147,13 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 (x, firsts_x), (y, firsts_y) = described(a, n_a, shared_a), described(b, n_b, shared_b)
                 if not any(p.isdisjoint(q) for p, q in zip(firsts_x, firsts_y)):
                     common = len(x) + len(y) - len(np.union1d(x, y))
-                    found.append((a, b, common, 100 * common >= percent * (n_a + n_b - common)))
-            yield pa.RecordBatch.from_pylist([dict(zip(("a", "b", "common", "linked"), f)) for f in found], schema=fields)
+                    if 100 * common >= percent * (n_a + n_b - common):
+                        found.append({"a": a, "b": b})
+            yield pa.RecordBatch.from_pylist(found, schema=fields)
 
-    fields = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("common", pa.int64()), ("linked", pa.bool_())])
+    fields = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     side = lambda c: sets.select(F.col("node").alias(c), F.col("n").alias("n_" + c), F.col("shared").alias("shared_" + c))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(counted, "a long, b long, common long, linked boolean")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(counted, "a long, b long")
 
 
 def pairs_of(rows: DataFrame) -> DataFrame:
@@ -157,27 +169,24 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
 
     # the most typical text of a group has the fewest shingles of its own; a second one is taken at random
     firsts = first_shingles(sets, percent)
-    node = F.struct("node", "n", "m")
+    node = F.struct("node", "n", "m", *SKETCH)
     hubs = firsts.groupBy("shingle").agg(F.max_by(node, F.struct(F.col("m") / F.col("n"), "node")).alias("typical"), F.min_by(node, F.xxhash64("node")).alias("other"))
     hubs = hubs.select("shingle", F.explode(F.array_distinct(F.array("typical", "other"))).alias("hub")).select("shingle", "hub.*")
     near = pairs_of(firsts.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & can_link(percent)))
     near = stored(near, "shingles")
-    tested = stored(compared(near, sets, percent), "shingles")
-    links = tested.where("linked").select("a", "b")
+    links = stored(compared(near, sets, percent), "shingles")
     groups = components(links)
 
     # what is left: pairs in different components, at least one of them outside the typical text's;
     # where two sets first meet, they can have no more in common than either holds from that place on
-    refs = tested.select(F.col("a").alias("node"), F.col("b").alias("ref"), "common").union(tested.select("b", "a", "common"))
-    refs = refs.groupBy("node").agg(F.max(F.struct("common", "ref")).alias("best")).select("node", "best.ref", F.col("best.common").alias("in_ref"))
-    grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(refs, "node", "left")
+    grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = first_shingles(grouped, percent)
     several = firsts.groupBy("shingle").agg(F.max_by("component", F.struct(F.col("m") / F.col("n"), "node")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     several = several.where("low < high").select("shingle", "main")
     outside = firsts.join(several, "shingle").where("component <> main")
     rest = pairs_of(outside.alias("a").join(firsts.alias("b"), "shingle").where(
-        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, F.least(most_common(), F.col("a.m") - F.col("a.place"), F.col("b.m") - F.col("b.place")))))
-    more = compared(rest.join(near, ["a", "b"], "left_anti"), sets, percent).where("linked").select("a", "b")
+        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, "a.m - a.place", "b.m - b.place")))
+    more = compared(rest.join(near, ["a", "b"], "left_anti"), sets, percent)
     groups = components(links.union(more))
 
     least = texts.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("least"))
