@@ -107,12 +107,12 @@ def answered(places: Places, parts: int) -> Iterator[tuple[int, bytes]]:
 
 
 def repeated_places(texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
-                    judge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
+                    judge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], parts: int, key_bytes: int = 7) -> DataFrame:
     """The places that ``judge`` picks, as blocks by the group of texts: ``part`` and ``places``.
 
     ``keys_of`` gives the keys of a slice of texts, the row of each and its
-    place in the row's text, in that order.  A key keeps 56 of its bits beside
-    its group, which grows with the data.
+    place in the row's text, in that order.  A key keeps ``key_bytes`` of its
+    bytes beside its group, and the number of groups grows with the data.
     """
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -126,7 +126,7 @@ def repeated_places(texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.nda
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
             for i in np.flatnonzero(np.diff(bounds)):
                 own = kept[order[bounds[i]: bounds[i + 1]]]
-                rows.append((int(i), keys[own].view(np.uint8).reshape(-1, 8)[:, :7].tobytes(), places.where(own).packed()))
+                rows.append((int(i), keys[own].view(np.uint8).reshape(-1, 8)[:, :key_bytes].tobytes(), places.where(own).packed()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
                                              names=["part", "keys", "places"])
 
@@ -137,8 +137,8 @@ def repeated_places(texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.nda
             if packed is None:
                 out += answered(found, parts)
                 continue
-            wide = np.zeros((len(packed) // 7, 8), np.uint8)
-            wide[:, :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
+            wide = np.zeros((len(packed) // key_bytes, 8), np.uint8)
+            wide[:, :key_bytes] = np.frombuffer(packed, np.uint8).reshape(-1, key_bytes)
             keys.append(wide.view(np.uint64).ravel())
             places.append(found)
         if keys:

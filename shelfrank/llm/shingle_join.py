@@ -34,6 +34,9 @@ SHINGLE, PERCENT = 5, 75
 #: number of shingle orders under which a pair has to meet
 ORDERS = 3
 
+#: bytes of a shingle sent to find out whether other texts hold it; a false yes only leaves one more shingle to compare
+KEY_BYTES = 4
+
 #: a set's sketch: 64 bits in each of these columns
 SKETCH = ["bits_{}".format(i) for i in range(4)]
 
@@ -81,7 +84,7 @@ def profiles(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -
 
     texts = identified(docs, doc_id, text)
     parts = part_count(texts)
-    blocks = stored(repeated_places(texts, keys_of, anywhere, parts), "shingles")
+    blocks = stored(repeated_places(texts, keys_of, anywhere, parts, KEY_BYTES), "shingles")
     return stored(with_places(texts, blocks, parts, described, "doc_id long, id long, mark int, n long, same long, shared binary"), "shingles")
 
 
@@ -120,14 +123,20 @@ def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return stored(sets.mapInArrow(listed, StructType(schema)), "shingles")
 
 
-def can_link(percent: int, left_a: str = "a.m", left_b: str = "b.m") -> Column:
-    """Whether the sets of ``a`` and ``b`` can reach the threshold if no more than ``left_a`` and ``left_b`` of their shingles can be common.
+def can_link(percent: int, most: str = "least(a.m, b.m)") -> Column:
+    """Whether the sets of ``a`` and ``b`` can reach the threshold if they have at most ``most`` shingles in common."""
+    common = F.expr(most)
+    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
+
 
-    The bits in which their sketches differ stand for shingles that only one of them holds.
+def most_common() -> str:
+    """The most shingles that ``a`` and ``b`` can have in common if they first meet at their ``place``.
+
+    Neither holds more of them than it has from that place on, and the bits in
+    which their sketches differ stand for shingles that only one of them holds.
     """
     differing = " + ".join("bit_count(a.{0} ^ b.{0})".format(bits) for bits in SKETCH)
-    common = F.expr("least({}, {}, (a.m + b.m - ({})) div 2)".format(left_a, left_b, differing))
-    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
+    return "least(a.m - a.place, b.m - b.place, (a.m + b.m - ({})) div 2)".format(differing)
 
 
 def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,7 +178,7 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
 
     # the most typical text of a group has the fewest shingles of its own; a second one is taken at random
     firsts = first_shingles(sets, percent)
-    node = F.struct("node", "n", "m", *SKETCH)
+    node = F.struct("node", "n", "m")
     hubs = firsts.groupBy("shingle").agg(F.max_by(node, F.struct(F.col("m") / F.col("n"), "node")).alias("typical"), F.min_by(node, F.xxhash64("node")).alias("other"))
     hubs = hubs.select("shingle", F.explode(F.array_distinct(F.array("typical", "other"))).alias("hub")).select("shingle", "hub.*")
     near = pairs_of(firsts.alias("a").join(hubs.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & can_link(percent)))
@@ -177,15 +186,14 @@ def copy_groups(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
     links = stored(compared(near, sets, percent), "shingles")
     groups = components(links)
 
-    # what is left: pairs in different components, at least one of them outside the typical text's;
-    # where two sets first meet, they can have no more in common than either holds from that place on
+    # what is left: pairs in different components, at least one of them outside the typical text's
     grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = first_shingles(grouped, percent)
     several = firsts.groupBy("shingle").agg(F.max_by("component", F.struct(F.col("m") / F.col("n"), "node")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     several = several.where("low < high").select("shingle", "main")
     outside = firsts.join(several, "shingle").where("component <> main")
     rest = pairs_of(outside.alias("a").join(firsts.alias("b"), "shingle").where(
-        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, "a.m - a.place", "b.m - b.place")))
+        (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))) & can_link(percent, most_common())))
     more = compared(rest.join(near, ["a", "b"], "left_anti"), sets, percent)
     groups = components(links.union(more))
 
