@@ -123,14 +123,3 @@ def from_units(units: Column, dtype: DecimalType, scale: int = UNIT_SCALE) -> Co
     """A BIGINT count of 10^-scale back as an exact decimal of ``dtype``."""
     factor = F.lit("1e-{}".format(scale)).cast(DecimalType(scale, scale))
     return (units.cast(DecimalType(20, 0)) * factor).cast(dtype)
-
-
-
-def rounded_units(name: str, from_scale: int, to_scale: int) -> Column:
-    """Column ``name`` (a BIGINT count of 10^-from_scale) rounded half-up,
-    away from zero, to a BIGINT count of 10^-to_scale, with exact integer
-    division."""
-    step = 10 ** (from_scale - to_scale)
-    half = step // 2
-    return F.expr("CASE WHEN `{n}` >= 0 THEN (`{n}` + {h}) div {s} ELSE -((-`{n}` + {h}) div {s}) END"
-                  .format(n=name, h=half, s=step))

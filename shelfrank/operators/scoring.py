@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
-from shelfrank.functions.numbers import UNIT_SCALE, from_units, rounded_units, to_units
 from shelfrank.operators.skew import salted_join
 
 
@@ -39,32 +38,24 @@ def dedupe_weights(df: DataFrame, keys: Iterable[str], weight: str) -> DataFrame
     return df.groupBy(*keys).agg(F.max(weight).alias(weight))
 
 
-def partial_units(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
-    """``weight(p, a) * W[a, b]`` as a BIGINT count of 10^-8.
-
-    Output ``profile_id, seed_item, item_id, units``.  The join on the chosen
-    book splits hot books over several tasks (see ``salted_join``).  With
-    ``small_seeds`` (a literal profile of a few books, a proven size) the seeds
-    are broadcast instead: each book then meets one seed row, so no key is hot.
-    The product of two 4-place decimals is exact in units of 10^-8.
-    """
-    m = matrix.select(F.col("item_a").alias("seed_item"), F.col("item_b").alias("item_id"),
-                      to_units(F.col("weight")).alias("w"))
-    s = seeds.select("profile_id", F.col("item_id").alias("seed_item"),
-                     to_units(F.col("seed_weight")).alias("sw"))
-    joined = m.join(F.broadcast(s), "seed_item") if small_seeds else salted_join(m, s, "seed_item", "profile_id")
-    return joined.select("profile_id", "seed_item", "item_id", (F.col("w") * F.col("sw")).alias("units"))
+def product(weight: Column, seed_weight: Column) -> Column:
+    """``weight(p, a) * W[a, b]`` as an exact DECIMAL(38,8), for cell weights below 10^21."""
+    return weight.cast(schemas.FACTOR) * seed_weight.cast(schemas.SEED_WEIGHT)
 
 
 def partial_scores(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
     """``weight(p, a) * W[a, b]`` for every profile, chosen book a and cell.
 
     An inner equi-join on the first book of the matrix: chosen books without
-    cells vanish.  Output: ``profile_id, seed_item, item_id, partial``.
+    cells vanish.  Output: ``profile_id, seed_item, item_id, partial``.  The
+    join splits hot books over several tasks (see ``salted_join``).  With
+    ``small_seeds`` (a literal profile of a few books, a proven size) the seeds
+    are broadcast instead: each book then meets one seed row, so no key is hot.
     """
-    return partial_units(matrix, seeds, small_seeds).select(
-        "profile_id", "seed_item", "item_id",
-        from_units(F.col("units"), schemas.PARTIAL, 2 * UNIT_SCALE).alias("partial"))
+    m = matrix.select(F.col("item_a").alias("seed_item"), F.col("item_b").alias("item_id"), "weight")
+    s = seeds.select("profile_id", F.col("item_id").alias("seed_item"), "seed_weight")
+    joined = m.join(F.broadcast(s), "seed_item") if small_seeds else salted_join(m, s, "seed_item", "profile_id")
+    return joined.select("profile_id", "seed_item", "item_id", product(F.col("weight"), F.col("seed_weight")).alias("partial"))
 
 
 def total_scores(partials: DataFrame) -> DataFrame:
@@ -73,27 +64,9 @@ def total_scores(partials: DataFrame) -> DataFrame:
         F.round(F.sum("partial"), 2).cast(schemas.SCORE).alias("score"))
 
 
-def score_cents(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
-    """``profile_id, item_id, cents``: each score as a BIGINT count of 0.01.
-
-    Partials are summed as BIGINT units right after the join (a map-side
-    partial aggregate) and rounded half-up with integer division, so ranking
-    compares longs rather than decimals.
-    """
-    totals = partial_units(matrix, seeds, small_seeds).groupBy("profile_id", "item_id").agg(
-        F.sum("units").alias("units"))
-    return totals.select("profile_id", "item_id", rounded_units("units", 2 * UNIT_SCALE, 2).alias("cents"))
-
-
-def cents_to_score(cents: Column) -> Column:
-    """A BIGINT count of 0.01 as an exact DECIMAL(38,2) score."""
-    return from_units(cents, schemas.SCORE, 2)
-
-
 def score_profiles(matrix: DataFrame, seeds: DataFrame, small_seeds: bool = False) -> DataFrame:
     """Scores of every profile: ``partial_scores`` summed per book and rounded."""
-    return score_cents(matrix, seeds, small_seeds).select(
-        "profile_id", "item_id", cents_to_score(F.col("cents")).alias("score"))
+    return total_scores(partial_scores(matrix, seeds, small_seeds))
 
 
 def best_first(score: str = "score", item: str = "item_id"):
@@ -140,8 +113,7 @@ def recommend(matrix: DataFrame, seeds: DataFrame, names: DataFrame | None = Non
     One lazy plan: partial scores, totals, a per-profile top-k window and a
     left join with the catalogue names of the few surviving rows.
     """
-    top = (top_k_per_profile(score_cents(matrix, seeds, small_seeds), k, score="cents")
-           .withColumn("score", cents_to_score(F.col("cents"))))
+    top = top_k_per_profile(score_profiles(matrix, seeds, small_seeds), k)
     if names is None:
         top = top.withColumn("name", F.lit(None).cast("string"))
     else:
@@ -149,7 +121,7 @@ def recommend(matrix: DataFrame, seeds: DataFrame, names: DataFrame | None = Non
     return top.select("profile_id", "rank", "item_id", "score", "name")
 
 
-def score_literal_profiles(entries: DataFrame, seed_rows, scale: int = UNIT_SCALE) -> DataFrame:
+def score_literal_profiles(entries: DataFrame, seed_rows) -> DataFrame:
     """Scores of a few literal profiles straight from the entries, without
     building any matrix row.
 
@@ -170,19 +142,18 @@ def score_literal_profiles(entries: DataFrame, seed_rows, scale: int = UNIT_SCAL
     rows = [(str(p), str(i), str(w)) for p, i, w in seed_rows]
     seeds = (spark.createDataFrame(rows, "profile_id string, item_id string, w string")
              .groupBy("profile_id", "item_id")
-             .agg(F.max(F.col("w").cast(schemas.SEED_WEIGHT)).alias("w"))
-             .select("profile_id", "item_id", to_units(F.col("w"), scale).alias("sw")))
+             .agg(F.max(F.col("w").cast(schemas.SEED_WEIGHT)).alias("sw")))
     items = sorted({r[1] for r in rows})
     chosen = entries.where(F.col("item_id").isin(items)).join(F.broadcast(seeds), "item_id")
     per_list = chosen.groupBy("profile_id", "list_id").agg(
         F.sum("sw").alias("c"), F.count(F.lit(1)).alias("m"))
     in_lists = entries.join(per_list, "list_id")
     marked = in_lists.join(F.broadcast(seeds), ["profile_id", "item_id"], "left")
-    own = F.coalesce(F.col("sw"), F.lit(0))
+    own = F.coalesce(F.col("sw"), F.lit(0).cast(schemas.SEED_WEIGHT))
     is_chosen = F.when(F.col("sw").isNotNull(), 1).otherwise(0)
     totals = marked.groupBy("profile_id", "item_id").agg(
-        F.sum(to_units(F.col("pref"), scale) * (F.col("c") - own)).alias("units"),
+        F.sum((F.col("pref") * (F.col("c") - own)).cast(schemas.PARTIAL)).alias("total"),
         F.max(F.col("m") - is_chosen).alias("pairs"))
     return totals.where(F.col("pairs") > 0).select(
         "profile_id", "item_id",
-        F.round(from_units(F.col("units"), schemas.PARTIAL, 2 * scale), 2).cast(schemas.SCORE).alias("score"))
+        F.round("total", 2).cast(schemas.SCORE).alias("score"))

@@ -13,7 +13,7 @@ from shelfrank.operators.hot_rows import recommend_top
 from shelfrank.operators.factors import factor_scores, list_item_factors as learn
 from shelfrank.operators.lists import holdout_hit_rate as hit_rate, list_seeds, suggest_for_lists
 from shelfrank.operators.scoring import (
-    attach_names, cents_to_score, partial_scores as partials_of, recommend, score_cents, score_profiles,
+    attach_names, partial_scores as partials_of, recommend, score_profiles,
     top_k_per_profile as top_k_rows)
 from shelfrank.plans import common
 from shelfrank.plans.model import recent_entries
@@ -57,8 +57,8 @@ def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_per_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 books of every profile, ranked, without names."""
     seeds = profile_seeds(spark, data_dir)
-    top = top_k_rows(score_cents(seed_rows(spark, data_dir, seeds), seeds), common.SERVING_K, score="cents")
-    return top.select("profile_id", "rank", "item_id", cents_to_score(F.col("cents")).alias("score"))
+    top = top_k_rows(score_profiles(seed_rows(spark, data_dir, seeds), seeds), common.SERVING_K)
+    return top.select("profile_id", "rank", "item_id", "score")
 
 
 def recommend_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = profile_seeds(spark, data_dir)
     matrix = seed_rows(spark, data_dir, seeds)
     partials = partials_of(matrix, seeds)
-    top = top_k_rows(score_cents(matrix, seeds), common.TOP_K, score="cents")
+    top = top_k_rows(score_profiles(matrix, seeds), common.TOP_K)
     return coverage.explain(top, partials)
 
 

@@ -17,6 +17,8 @@ WEIGHT = T.DecimalType(38, 4)
 IMPORTED_WEIGHT = T.DecimalType(24, 4)
 #: weight a profile gives a chosen book
 SEED_WEIGHT = T.DecimalType(12, 4)
+#: a matrix cell weight to multiply by a seed weight, so that the product keeps all places
+FACTOR = T.DecimalType(25, 4)
 #: weight(a) * W[a, b] before summing
 PARTIAL = T.DecimalType(38, 8)
 #: a rounded score
