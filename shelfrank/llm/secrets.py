@@ -3,9 +3,10 @@
 A text is scanned as it stands.  Then its URL and Unicode escapes are resolved
 and its base64 runs decoded and, where compressed, unpacked.  Each result is a
 new layer that is scanned and unwrapped in turn, until no new layer appears.
-A layer seen before is not opened again, so layers that lead back to
-themselves end.  A secret of a deeper layer is reported where the encoded part
-stands in the original text.
+A text that several places lead to is scanned once, and its secrets are reported
+at each of them; a text that leads back to itself is not opened again inside
+itself.  A secret of a deeper layer is reported where the encoded part stands in
+the original text.
 """
 
 from __future__ import annotations
@@ -78,19 +79,16 @@ class Layer:
     piece to the whole encoded part.
     """
 
-    def __init__(self, text: str, parent: Layer | None = None, pieces: list[tuple[int, int, int, bool]] = ()):
-        self.text, self.parent, self.pieces = text, parent, pieces
+    def __init__(self, text: str, pieces: list[tuple[int, int, int, bool]] = ()):
+        self.text, self.pieces = text, pieces
         self.starts = [p[0] for p in pieces]
-        self.depth = parent.depth + 1 if parent else 0
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
-        """The span of the original text that ``[start, end)`` comes from."""
-        if self.parent is None:
-            return start, end
+        """The span that ``[start, end)`` comes from, one layer up."""
         here, there, _, copied = self.pieces[bisect_right(self.starts, start) - 1]
         first = there + (start - here) * copied
         here, there, stop, copied = self.pieces[bisect_right(self.starts, end - 1) - 1]
-        return self.parent.origin(first, there + end - here if copied else stop)
+        return first, there + end - here if copied else stop
 
     def inner(self) -> Iterator[Layer]:
         """Layers one step deeper."""
@@ -103,7 +101,7 @@ class Layer:
             except binascii.Error:
                 continue
             if text:
-                yield Layer(text, self, [(0, *m.span(), False)])
+                yield Layer(text, [(0, *m.span(), False)])
 
     def without_escapes(self) -> Iterator[Layer]:
         out, pieces, size, at = [], [], 0, 0
@@ -134,20 +132,34 @@ class Layer:
             at = m.end()
         if at:
             add(self.text[at:], at, len(self.text), True)
-            yield Layer("".join(out), self, pieces)
+            yield Layer("".join(out), pieces)
 
 
 def secrets_of(text: str) -> list[tuple[str, int, int, int]]:
     """All secrets of one text by start, kind and end, each with the smallest depth at which it was found."""
-    found: dict[tuple[str, int, int], int] = {}
-    work, seen = [Layer(text)], {text}
-    for layer in work:
-        for kind, start, end in matches(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer.depth)
-        for deeper in layer.inner():
-            if deeper.text not in seen:
-                seen.add(deeper.text)
-                work.append(deeper)
+    known: dict[str, dict[tuple[str, int, int], int]] = {}
+    path: list[tuple[Layer, dict[tuple[str, int, int], int], Iterator[Layer]]] = []
+
+    def enter(layer: Layer) -> None:
+        known[layer.text] = {}
+        path.append((layer, dict.fromkeys(matches(layer.text), 0), layer.inner()))
+
+    enter(Layer(text))
+    while True:
+        layer, found, inner = path[-1]
+        deeper = next(inner, None)
+        if deeper and deeper.text not in known:
+            enter(deeper)
+            continue
+        if not deeper:
+            known[layer.text] = found
+            path.pop()
+            if not path:
+                break
+            deeper, found = layer, path[-1][1]
+        for (kind, start, end), depth in known[deeper.text].items():
+            span = (kind, *deeper.origin(start, end))
+            found[span] = min(depth + 1, found.get(span, depth + 1))
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -111,6 +111,15 @@ def test_nested_secrets_lead_back_to_the_text():
     assert secrets.secrets_of("%2525252525 plain") == []
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # made-up credentials
+    part = base64.b64encode(b'password = "Abc123xyz"').decode()
+    outer = base64.b64encode("copy {} end".format(part).encode()).decode()
+    text = "first {0} second {0} third {1} fourth {1}".format(part, outer)
+    found = [(text[a:b], depth) for _, a, b, depth in secrets.secrets_of(text)]
+    assert found == [(part, 1), (part, 1), (outer, 2), (outer, 2)]
+
+
 def test_secrets_are_masked(spark, none):
     # made-up credentials
     df = spark.createDataFrame([(1, "é token=abcdef99 end"), (2, None), (3, "plain")], "doc_id long, text string")
