@@ -76,20 +76,22 @@ def score(values: np.ndarray, weights: tuple[float, ...]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values @ np.asarray(weights), -30, 30)))
 
 
-def calibrated(values: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> tuple[float, ...]:
-    """Logistic regression by Newton steps."""
-    weights = np.zeros(values.shape[1])
+def calibrated(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 1e-2) -> tuple[float, ...]:
+    """Logistic regression by Newton steps; each row counts as so many rows as ``counts`` says."""
+    weights, counts = np.zeros(values.shape[1]), counts / counts.sum()
     for _ in range(25):
         p = score(values, weights)
-        slope = values.T @ (p - labels) / len(labels) + ridge * weights
-        curve = (values * (p * (1 - p))[:, None]).T @ values / len(labels) + ridge * np.eye(len(weights))
+        slope = values.T @ (counts * (p - labels)) + ridge * weights
+        curve = (values * (counts * p * (1 - p))[:, None]).T @ values + ridge * np.eye(len(weights))
         weights = weights - np.linalg.solve(curve, slope)
     return tuple(weights.tolist())
 
 
-def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
+def train(texts: list[str], toxic: list[bool], stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Fit on labelled texts: even rows train the dictionaries, odd rows the threshold.
 
+    An ordinary and a toxic row stand for so many labelled rows as
+    ``stands_for`` says, so that scores follow the real share of toxic texts.
     Without rows of both classes there is nothing to tell apart; every text
     then scores the share of toxic rows, or 0 without any rows.
     """
@@ -118,13 +120,15 @@ def train(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     contents = [" {} {} ".format(" ".join(words), " ".join(reversed(shared))).encode() for words in own]
     model = ToxicityModel(contents[1], contents[0])
     rest = [t.lower().encode() for t in texts[1::2]]
-    return ToxicityModel(model.toxic, model.ordinary, calibrated(features(rest, model.compressors()), labels[1::2]))
+    counts = np.where(labels[1::2] == 1, stands_for[1], stands_for[0])
+    return ToxicityModel(model.toxic, model.ordinary, calibrated(features(rest, model.compressors()), labels[1::2], counts))
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
         sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Train on at most ``sample_rows`` labelled rows of each class, chosen by a hash of their ids.
 
+    The threshold weighs the classes by their numbers among all labelled rows.
     Rows without an id, a label or a text are left out.
     """
     known = (labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("toxic"))
@@ -133,12 +137,14 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
               for r in known.where(F.col("toxic") == value).orderBy("order", "id").limit(sample_rows).collect()}
     if not chosen:
         return train([], [])
+    counts = {bool(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
+    stands_for = tuple(max(1.0, counts.get(value, 0) / sample_rows) for value in (False, True))
     spark = docs.sparkSession
     ids = spark.createDataFrame([(i,) for i in chosen], known.select("id").schema)
     rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
             .join(F.broadcast(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda r: (zlib.crc32(str(r.id).encode()), r.id))
-    return train([r.text for r in rows], [chosen[r.id] for r in rows])
+    return train([r.text for r in rows], [chosen[r.id] for r in rows], stands_for)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

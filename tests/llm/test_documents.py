@@ -164,3 +164,12 @@ def test_toxic_words_raise_the_score(spark, none):
     held = toxicity.score_texts(df.where("doc_id >= 300"), model, keep=("doc_id", "toxic")).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in held) >= 0.95 * len(held)
     assert toxicity.score_texts(none, toxicity.fit(none, df.limit(0))).count() == 0
+
+
+def test_a_bounded_sample_keeps_the_share_of_toxic_texts(spark):
+    # made-up texts that show nothing of their label, so that every score is the share of toxic ones
+    df = spark.createDataFrame([(i, prose(i * 13, 40), int(i % 10 == 0)) for i in range(1000)], "doc_id long, text string, toxic int")
+    for sample_rows in (60, 1000):
+        model = toxicity.fit(df, df.select("doc_id", "toxic"), sample_rows=sample_rows)
+        scores = [r.score for r in toxicity.score_texts(df, model).collect()]
+        assert 0.05 < sum(scores) / len(scores) < 0.2
