@@ -6,17 +6,17 @@ new layer that is scanned and unwrapped in turn, until no new layer appears.
 A text that several places lead to is scanned once, and its secrets are reported
 at each of them; a text that leads back to itself is not opened again inside
 itself.  A secret of a deeper layer is reported where the encoded part stands in
-the original text.
+the original text; in base64 over several lines, these are the lines that hold it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +31,20 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+
+RUN = re.compile(r"[A-Za-z0-9+/_-]+")
+#: a run of base64 characters, with the line before it if that ends in such a run, and whole lines of them after it
+BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++\r?\n[\x20\t]*+)?[A-Za-z0-9+/_-]{16,}+
+    (?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?=["'`<=]|[\x20\t\r]*+(?:\n|\Z)))*+={0,2}""", re.X)
+#: characters of base64 that can also stand between an encoded part and its neighbours
+BETWEEN = re.compile(r"[+/_-]")
+#: no secret is shorter than this
+LEAST_BYTES = 12
+
+#: UTF-8 text without control characters
+TEXT = re.compile(rb"""(?:[\t-\r\x20-\x7f]++|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}
+    |\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})*+""", re.X)
+INSIDE_CHARACTER = bytes(range(0x80, 0xC0))
 
 #: bytes that one compressed part may unpack to; what lies beyond is not read, so that no part can fill the memory
 UNPACKED_BYTES = 64 << 20
@@ -71,6 +84,81 @@ def readable(data: bytes) -> str | None:
     return text if text and not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
 
 
+def content(data: bytes, at: int) -> tuple[str | None, int]:
+    """The compressed text that begins at ``at``, or None if text stands there openly, and the number of bytes that hold it."""
+    if data[at: at + 2] == b"\x1f\x8b" or data[at: at + 1] == b"\x78":
+        unpack = zlib.decompressobj(47)
+        try:
+            text = readable(unpack.decompress(memoryview(data)[at:], UNPACKED_BYTES))
+            return text or "", len(data) - at - len(unpack.unused_data)
+        except zlib.error:
+            pass
+    return None, TEXT.match(data, at).end() - at
+
+
+class Run:
+    """Base64 characters of one or more lines, and the parts of them that hold text.
+
+    A part begins with a line or behind one of the characters ``BETWEEN``, as in
+    a URL path, and goes on as long as it gives text.
+    """
+
+    def __init__(self, text: str, start: int, end: int):
+        self.lines = [m.span() for m in RUN.finditer(text, start, end)]
+        self.firsts = [0, *accumulate(b - a for a, b in self.lines)]
+        self.chars = "".join(text[a:b] for a, b in self.lines)
+        self.lines[-1] = self.lines[-1][0], end
+        self.edges = sorted({*self.firsts, *(m.start() for m in BETWEEN.finditer(self.chars))})
+
+    def decoded(self, shift: int) -> bytes:
+        chars = self.chars[shift:].replace("-", "+").replace("_", "/")
+        chars = chars[:len(chars) - (len(chars) % 4 == 1)]
+        return base64.b64decode(chars + "=" * (-len(chars) % 4))
+
+    def layers(self) -> Iterator[Layer]:
+        data: dict[int, bytes] = {}
+        done = [0] * 4
+        for edge in self.edges:
+            start = edge + bool(BETWEEN.match(self.chars, edge))
+            shift = start % 4
+            if start < done[shift] or len(self.chars) - start < LEAST_BYTES * 4 // 3:
+                continue
+            if shift not in data:
+                data[shift] = self.decoded(shift)
+            at = start // 4 * 3
+            text, size = content(data[shift], at)
+            if size >= LEAST_BYTES:
+                done[shift] = start + size * 4 // 3
+                end = self.end_of_part(start - (-size * 4 // 3)) if at + size < len(data[shift]) else len(self.chars)
+                if text is None:
+                    here = data[shift][at: at + min(size, (end - start) * 3 // 4)]
+                    yield Layer(here.decode(errors="ignore"), self.pieces(start, end, here))
+                elif text:
+                    yield Layer(text, [(0, self.place(start), self.pieces(start, end, b"")[-1][2], False)])
+
+    def end_of_part(self, end: int) -> int:
+        """The edge that ``end`` has just passed, as the characters behind a part can add a few bytes to its text; else the next one."""
+        i = bisect_right(self.edges, end)
+        return self.edges[i - 1] if self.edges[i - 1] >= end - 4 else self.edges[i]
+
+    def place(self, at: int) -> int:
+        line = bisect_right(self.firsts, at) - 1
+        return self.lines[line][0] + at - self.firsts[line]
+
+    def pieces(self, start: int, end: int, data: bytes) -> list[tuple[int, int, int, bool]]:
+        """For each line of ``[start, end)``: the first character of ``data`` in it, and its place."""
+        out, here, at = [], 0, 0
+        for line in range(bisect_right(self.firsts, start) - 1, len(self.lines)):
+            first, stop = max(start, self.firsts[line]), self.firsts[line + 1]
+            if first >= end:
+                break
+            there = self.lines[line][1] if stop <= end else self.place(end)
+            out.append((here, self.place(first), there, False))
+            upto = -(-(stop - start) * 3 // 4)
+            here, at = here + len(data[at:upto].translate(None, INSIDE_CHARACTER)), upto
+        return out
+
+
 class Layer:
     """A text and how its places lead back to those of the layer that it came from.
 
@@ -95,13 +183,7 @@ class Layer:
         if "%" in self.text or "\\u" in self.text:
             yield from self.without_escapes()
         for m in BASE64.finditer(self.text):
-            run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            try:
-                text = readable(base64.b64decode(run + "=" * (-len(run) % 4)))
-            except binascii.Error:
-                continue
-            if text:
-                yield Layer(text, [(0, *m.span(), False)])
+            yield from Run(self.text, *m.span()).layers()
 
     def without_escapes(self) -> Iterator[Layer]:
         out, pieces, size, at = [], [], 0, 0

@@ -120,6 +120,32 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert found == [(part, 1), (part, 1), (outer, 2), (outer, 2)]
 
 
+@pytest.mark.parametrize("width", [50, 64, 76])
+def test_secrets_in_wrapped_base64_are_found(width):
+    # made-up credentials
+    secret = 'password = "Abc123xyz"'
+    for before in range(30, 60):
+        lines = base64.b64encode((prose(1, 40)[:before] + " " + secret + " é " + prose(5, 40)).encode()).decode()
+        lines = [lines[i: i + width] for i in range(0, len(lines), width)]
+        text = "-----BEGIN KEY-----\n{}\n-----END KEY-----\n".format("\n".join(lines))
+        (kind, a, b, depth), = secrets.secrets_of(text)
+        first, last = (before + 1) * 4 // 3 // width, (before + len(secret) - 1) * 4 // 3 // width
+        assert (kind, text[a:b], depth) == ("assign", "\n".join(lines[first: last + 1]), 1)
+    packed = base64.b64encode(zlib.compress((prose(1, 300) + secret).encode())).decode()
+    wrapped = "\r\n".join(packed[i: i + width] for i in range(0, len(packed), width))
+    text = "key: {}\r\nend of it".format(wrapped)
+    assert [text[a:b] for _, a, b, _ in secrets.secrets_of(text)] == [wrapped]
+
+
+def test_secrets_in_base64_parts_of_a_path_are_found():
+    # made-up credentials
+    for secret in (b"token=q1w2e3r4", b"token=q1w2e3r4t", b"token=q1w2e3r4t5"):
+        part = base64.urlsafe_b64encode(secret).decode().rstrip("=")
+        for text in ("https://host.com/callback/{}", "https://host.com/a/{}/next/page", "my-key_{}-old"):
+            text = text.format(part)
+            assert [text[a:b] for _, a, b, _ in secrets.secrets_of(text)] == [part]
+
+
 def test_secrets_are_masked(spark, none):
     # made-up credentials
     df = spark.createDataFrame([(1, "é token=abcdef99 end"), (2, None), (3, "plain")], "doc_id long, text string")
