@@ -12,11 +12,12 @@ the original text; in base64 over several lines, these are the lines that hold i
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,9 +47,12 @@ TEXT = re.compile(rb"""(?:[\t-\r\x20-\x7f]++|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\x
     |\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})*+""", re.X)
 INSIDE_CHARACTER = bytes(range(0x80, 0xC0))
 
-#: bytes that one compressed part may unpack to; what lies beyond is not read, so that no part can fill the memory
+#: bytes of unpacked content in one text; more content gives several texts, each with the last half of the one before
 UNPACKED_BYTES = 64 << 20
 
+#: bytes that are unpacked at once, and by which a stream is known again inside itself
+CHUNK_BYTES = 1 << 20
+
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,depth:int>>"
 
 
@@ -65,35 +69,66 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *m.span()
 
 
-def unpacked(data: bytes) -> bytes:
-    """Bytes after zlib or gzip decompression, or the same bytes if they hold neither."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        except zlib.error:
-            pass
-    return data
+def is_packed(data: bytes) -> bool:
+    """Whether zlib or gzip content begins with ``data``, which may go on."""
+    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
+        return False
+    try:
+        zlib.decompressobj(47).decompress(data, 1)
+    except zlib.error:
+        return False
+    return TEXT.match(data).end() < len(data) - 3
+
+
+def inflated(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, int]]:
+    """Content of all members of a zlib or gzip stream up to its end or first fault, each time with the bytes read so far."""
+    unpack, read = zlib.decompressobj(47), 0
+    for chunk in chunks:
+        read, out = read + len(chunk), b""
+        while chunk or len(out) == CHUNK_BYTES:
+            try:
+                out = unpack.decompress(chunk, CHUNK_BYTES)
+            except zlib.error:
+                return
+            chunk = unpack.unused_data if unpack.eof else unpack.unconsumed_tail
+            yield out, read - len(chunk)
+            if unpack.eof:
+                unpack, chunk, out = zlib.decompressobj(47), chunk.lstrip(b"\0"), b""
+
+
+def unpacked(data: bytes) -> Iterator[str]:
+    """Texts of what ``data`` holds below all its layers of compression.
+
+    A stream that holds itself is not unpacked again.
+    """
+    chunks, outer = iter([data]), set()
+    while True:
+        first = b""
+        for chunk in chunks:
+            first += chunk
+            if len(first) >= CHUNK_BYTES:
+                break
+        chunks = chain([first], chunks)
+        key = hashlib.sha256(first).digest()
+        if key in outer or not is_packed(first):
+            break
+        outer.add(key)
+        chunks = (out for out, _ in inflated(chunks))
+    held, new = bytearray(), 0
+    for chunk in chunks:
+        held += chunk
+        new += len(chunk)
+        if len(held) >= UNPACKED_BYTES:
+            yield held.decode(errors="replace")
+            del held[:-UNPACKED_BYTES // 2]
+            new = 0
+    if new:
+        yield held.decode(errors="replace")
 
 
 def readable(data: bytes) -> str | None:
     """``data`` as text, or None if it isn't UTF-8 text without control characters."""
-    try:
-        text = unpacked(data).decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
-
-
-def content(data: bytes, at: int) -> tuple[str | None, int]:
-    """The compressed text that begins at ``at``, or None if text stands there openly, and the number of bytes that hold it."""
-    if data[at: at + 2] == b"\x1f\x8b" or data[at: at + 1] == b"\x78":
-        unpack = zlib.decompressobj(47)
-        try:
-            text = readable(unpack.decompress(memoryview(data)[at:], UNPACKED_BYTES))
-            return text or "", len(data) - at - len(unpack.unused_data)
-        except zlib.error:
-            pass
-    return None, TEXT.match(data, at).end() - at
+    return data.decode() if data and TEXT.fullmatch(data) else None
 
 
 class Run:
@@ -126,15 +161,22 @@ class Run:
             if shift not in data:
                 data[shift] = self.decoded(shift)
             at = start // 4 * 3
-            text, size = content(data[shift], at)
+            size = 0
+            if is_packed(data[shift][at: at + 64]):
+                for _, size in inflated(iter([data[shift][at:]])):
+                    pass
+            packed = size > 0
+            if not packed:
+                size = TEXT.match(data[shift], at).end() - at
             if size >= LEAST_BYTES:
                 done[shift] = start + size * 4 // 3
                 end = self.end_of_part(start - (-size * 4 // 3)) if at + size < len(data[shift]) else len(self.chars)
-                if text is None:
+                if packed:
+                    for text in unpacked(data[shift][at: at + size]):
+                        yield Layer(text, [(0, self.place(start), self.pieces(start, end, b"")[-1][2], False)])
+                else:
                     here = data[shift][at: at + min(size, (end - start) * 3 // 4)]
                     yield Layer(here.decode(errors="ignore"), self.pieces(start, end, here))
-                elif text:
-                    yield Layer(text, [(0, self.place(start), self.pieces(start, end, b"")[-1][2], False)])
 
     def end_of_part(self, end: int) -> int:
         """The edge that ``end`` has just passed, as the characters behind a part can add a few bytes to its text; else the next one."""
@@ -170,6 +212,7 @@ class Layer:
     def __init__(self, text: str, pieces: list[tuple[int, int, int, bool]] = ()):
         self.text, self.pieces = text, pieces
         self.starts = [p[0] for p in pieces]
+        self.key = hashlib.sha256(text.encode()).digest()
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span that ``[start, end)`` comes from, one layer up."""
@@ -200,8 +243,11 @@ class Layer:
             at = m.start()
             if m[0][0] == "%":
                 data, width = bytes.fromhex(m[0].replace("%", "")), lambda c: 3 * len(c.encode())
-                text = readable(data)
-                whole = text is not None and text.encode() != data
+                whole = is_packed(data)
+                texts = unpacked(data) if whole else iter([readable(data)])
+                text = next(texts, None)
+                for more in texts:
+                    yield Layer(more, [(0, *m.span(), False)])
             else:
                 text, whole = bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", "replace"), False
                 width = lambda c: 6 * (1 + (ord(c) > 0xFFFF))
@@ -219,27 +265,27 @@ class Layer:
 
 def secrets_of(text: str) -> list[tuple[str, int, int, int]]:
     """All secrets of one text by start, kind and end, each with the smallest depth at which it was found."""
-    known: dict[str, dict[tuple[str, int, int], int]] = {}
+    known: dict[bytes, dict[tuple[str, int, int], int]] = {}
     path: list[tuple[Layer, dict[tuple[str, int, int], int], Iterator[Layer]]] = []
 
     def enter(layer: Layer) -> None:
-        known[layer.text] = {}
+        known[layer.key] = {}
         path.append((layer, dict.fromkeys(matches(layer.text), 0), layer.inner()))
 
     enter(Layer(text))
     while True:
         layer, found, inner = path[-1]
         deeper = next(inner, None)
-        if deeper and deeper.text not in known:
+        if deeper and deeper.key not in known:
             enter(deeper)
             continue
         if not deeper:
-            known[layer.text] = found
+            known[layer.key] = found
             path.pop()
             if not path:
                 break
             deeper, found = layer, path[-1][1]
-        for (kind, start, end), depth in known[deeper.text].items():
+        for (kind, start, end), depth in known[deeper.key].items():
             span = (kind, *deeper.origin(start, end))
             found[span] = min(depth + 1, found.get(span, depth + 1))
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

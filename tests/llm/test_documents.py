@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import os
 import re
 import zlib
@@ -146,6 +147,23 @@ def test_secrets_in_base64_parts_of_a_path_are_found():
             assert [text[a:b] for _, a, b, _ in secrets.secrets_of(text)] == [part]
 
 
+def test_compressed_content_is_read_to_its_end(monkeypatch):
+    # made-up credentials
+    secret = b'password = "Abc123xyz"'
+    nested = gzip.compress(zlib.compress(gzip.compress(secret)))
+    members = gzip.compress(prose(1, 50).encode()) + gzip.compress(secret)
+    long = gzip.compress(("é" + prose(1, 3000)).encode() + secret + prose(9, 3000).encode())
+    monkeypatch.setattr(secrets, "UNPACKED_BYTES", 5000)
+    monkeypatch.setattr(secrets, "CHUNK_BYTES", 700)
+    for data in (nested, members, long, gzip.compress(members), gzip.compress(long)):
+        part = base64.b64encode(data).decode()
+        assert [("see " + part)[a:b] for _, a, b, _ in secrets.secrets_of("see " + part)] == [part]
+        escaped = "".join("%{:02x}".format(c) for c in data)
+        assert ("assign", 4, 4 + len(escaped), 1) in secrets.secrets_of("see {} end".format(escaped))
+    broken = base64.b64encode(nested[:30] + b"\xff" * 30).decode()
+    assert secrets.secrets_of(broken) == []
+
+
 def test_secrets_are_masked(spark, none):
     # made-up credentials
     df = spark.createDataFrame([(1, "é token=abcdef99 end"), (2, None), (3, "plain")], "doc_id long, text string")
