@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, secrets, sharding, shingle_join, suffix_repeats, toxicity, urls, vector_links, word_windows
+from shelfrank.llm import decontamination, packing, personal_data, secrets, sharding, shingle_join, suffix_repeats, toxicity, urls, vector_links, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -83,3 +83,11 @@ def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 200 bytes that stand anywhere else too, as counts and a digest."""
     kept = suffix_repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and a digest of what patterns find, and the spans of all, revealing words included."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    formal = F.filter("spans", lambda s: s.kind != "term")
+    counts = [F.expr("CAST(size(filter(spans, s -> s.kind = '{0}')) AS BIGINT) AS n_{0}".format(kind)) for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(spans_text(formal).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
