@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, personal_data, secrets, sharding, shingle_join, suffix_repeats, toxicity, urls, vector_links, word_windows
+from shelfrank.llm import decontamination, packing, personal_data, secrets, sharding, shingle_join, suffix_repeats, token_alignment, toxicity, urls, vector_links, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -91,3 +91,9 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     formal = F.filter("spans", lambda s: s.kind != "term")
     counts = [F.expr("CAST(size(filter(spans, s -> s.kind = '{0}')) AS BIGINT) AS n_{0}".format(kind)) for kind in personal_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(spans_text(formal).cast("binary"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, by the files in the folder TOKENIZER_DIR."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align(read_table(spark, data_dir, "documents"), *files)
