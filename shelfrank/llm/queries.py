@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, packing, personal_data, secrets, sharding, shingle_join, suffix_repeats, token_alignment, toxicity, urls, vector_links, word_windows
+from shelfrank.llm import decontamination, hard_negatives, packing, personal_data, secrets, sharding, shingle_join, suffix_repeats, token_alignment, toxicity, urls, vector_links, word_windows
 from shelfrank.sources.tables import read_table
 
 #: which hosts may be read, from the crawl's policy
@@ -97,3 +97,9 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document, by the files in the folder TOKENIZER_DIR."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return token_alignment.align(read_table(spark, data_dir, "documents"), *files)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five nearest positives of every hundredth vector; every seventh takes the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
