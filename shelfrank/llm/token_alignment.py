@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from shelfrank.llm.storage import stored, with_fields
@@ -34,6 +36,12 @@ SLICE = 4 << 20
 #: distinct words whose alignment a task keeps
 KNOWN_WORDS = 400_000
 
+#: Words of up to this many bytes are coded together by a faster coder, which gives the same ids but fails on very long white space.
+SHORT_WORD = 1000
+
+#: how a byte-level tokenizer splits text before it merges bytes
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: distinct pairs of token ids that are sent to the tasks at once
 BLOCK_PAIRS = 1 << 22
 
@@ -46,13 +54,13 @@ SPACE, STARTS = ~byte_class([0x20, *range(0x09, 0x0E)]), ~byte_class([0x20, 0x0A
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def byte_level_sizes(tokenizer: Tokenizer) -> np.ndarray:
-    """Bytes of each token of a byte-level tokenizer, whose vocabulary writes each byte as one character."""
-    names = tokenizer.get_vocab()
-    sizes = np.zeros(max(names.values()) + 1, np.int64)
-    for name, i in names.items():
-        sizes[i] = len(name)
-    return sizes
+def byte_level_tokens(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The bytes and id of each token of a byte-level tokenizer, whose vocabulary writes every byte as one visible character."""
+    visible = {byte for byte in range(256) if 33 <= byte <= 126 or 161 <= byte != 173}
+    others = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    special = tokenizer.get_added_tokens_decoder()
+    return {bytes(map(byte_of.__getitem__, name)): i for name, i in tokenizer.get_vocab().items() if i not in special}
 
 
 def piece_bytes(pieces: SentencePieceProcessor) -> list[bytes]:
@@ -66,13 +74,22 @@ def runs(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def stands_alone(word: bytes) -> bool:
+    """Whether a word can't be coded together with others: it ends with white space, which would join that of the next, or is too long."""
+    return len(word) > SHORT_WORD or word.decode()[-1].isspace()
+
+
 class WordAlignments:
     """How the tokens of each known word line up."""
 
     def __init__(self, a_file: str, b_model: bytes, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
         self.a, self.b = Tokenizer.from_str(a_file), SentencePieceProcessor(model_proto=b_model)
         self.a.encode_special_tokens = True
-        self.a_sizes, self.b_bytes = byte_level_sizes(self.a), piece_bytes(self.b)
+        tokens, self.b_bytes = byte_level_tokens(self.a), piece_bytes(self.b)
+        # merges are numbered in the order in which they apply, so the ids serve as ranks
+        self.short = Encoding("short", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.a_sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.a_sizes[list(tokens.values())] = list(map(len, tokens))
         self.b_sizes = np.array([len(p) for p in self.b_bytes])
         names = [self.b.id_to_piece(i) for i in range(len(self.b_bytes))]
         if any(re.search("[^▁]▁|.[\n\t]", name) for name in names):
@@ -91,7 +108,7 @@ class WordAlignments:
         """Where each word stands among the known ones; new words are aligned first."""
         if len(self.known) + len(vocabulary) > KNOWN_WORDS:
             self.clear()
-        new = [w for w in vocabulary if w not in self.known]
+        new = sorted((w for w in vocabulary if w not in self.known), key=stands_alone)
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.add(new)
@@ -104,15 +121,18 @@ class WordAlignments:
         ids = self.b.encode("\n" + joined.decode(), num_threads=1)[2:]
         if b"".join(map(self.b_bytes.__getitem__, ids)) == joined:
             return np.array(ids, np.int64), np.ones(len(words), bool)
-        if len(words) == 1:
-            return np.zeros(0, np.int64), np.zeros(1, bool)
+        if len(words) <= 1:
+            return np.zeros(0, np.int64), np.zeros(len(words), bool)
         halves = self.pieces(words[: len(words) // 2]), self.pieces(words[len(words) // 2:])
         return np.concatenate([ids for ids, _ in halves]), np.concatenate([whole for _, whole in halves])
 
     def add(self, words: list[bytes]) -> None:
-        b_ids, whole = self.pieces(words)
-        coded = [e.ids for e in self.a.encode_batch_fast([w.decode() if ok else "" for w, ok in zip(words, whole)], add_special_tokens=False)]
-        a_ids = np.fromiter((i for ids in coded for i in ids), np.int64)
+        joined = bisect_left(words, True, key=stands_alone)
+        b_ids, whole = map(np.concatenate, zip(self.pieces(words[:joined]), *(self.pieces([word]) for word in words[joined:])))
+        a_ids = self.short.encode_ordinary(b"".join(w for w, ok in zip(words[:joined], whole) if ok).decode())
+        for word, ok in zip(words[joined:], whole[joined:]):
+            a_ids += self.a.encode(word.decode(), add_special_tokens=False).ids if ok else []
+        a_ids = np.array(a_ids, np.int64)
         bounds = np.cumsum([len(w) if ok else 0 for w, ok in zip(words, whole)])
         a_end, b_end = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         a_start, b_start = a_end - self.a_sizes[a_ids], b_end - self.b_sizes[b_ids]
