@@ -109,7 +109,7 @@ def matched(rows: DataFrame, patterns: dict[str, str | Column], signs: dict[str,
 
 
 def surroundings(texts: DataFrame) -> DataFrame:
-    """``entity``, ``words`` near it and the ``key`` of the text, for every sound match."""
+    """``entity``, the ``words`` near it and the ``row`` of the text, for every sound match."""
     def edge(piece: Column, start: int) -> Column:
         return F.substring(F.concat(F.lit(" "), piece, F.lit(" ")), start, NEAR)
 
@@ -123,23 +123,22 @@ def surroundings(texts: DataFrame) -> DataFrame:
     # a window cuts its outermost words, which then have no character beside them
     whole = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
     near = F.explode(F.concat(*[F.coalesce(of(kind), F.array().cast("array<struct<entity: string, side: string>>")) for kind in PATTERNS]))
-    rows = matched(texts, PATTERNS, SIGNS).select("key", near.alias("near"))
-    return rows.select("key", F.lower("near.entity").alias("entity"), F.array_distinct(F.regexp_extract_all(F.lower("near.side"), F.lit(whole), F.lit(0))).alias("words"))
+    rows = matched(texts, PATTERNS, SIGNS).select("row", near.alias("near"))
+    return rows.select("row", F.lower("near.entity").alias("entity"), F.array_distinct(F.regexp_extract_all(F.lower("near.side"), F.lit(whole), F.lit(0))).alias("words"))
 
 
 def telling_words(texts: DataFrame, contexts: int = SURROUNDINGS) -> DataFrame:
-    """``key``, ``word`` and the bits it leaves open (``left``), for each text and each word in it that reveals an entity.
+    """``key``, ``word`` and the bits it leaves open (``left``), for each distinct text and each word in it that reveals an entity.
 
-    ``texts`` holds one or more rows of ``key`` and ``_text`` for each distinct text.
+    ``texts`` holds ``_text`` and its ``key``, equal for equal texts.
     """
-    near = surroundings(texts).select("key", "entity", F.hash("words").alias("context"), F.explode("words").alias("word"))
-    pairs = near.groupBy("entity", "word", "context", "key").agg(F.lit(1).alias("one")).groupBy("entity", "word").agg(
-        F.count_distinct("key").alias("texts"), F.count_distinct("context").alias("contexts"))
+    near = surroundings(texts.withColumn("row", F.monotonically_increasing_id())).select("row", "entity", F.hash("words").alias("context"), F.explode("words").alias("word"))
+    pairs = near.groupBy("entity", "word").agg(F.count_distinct("row").alias("texts"), F.count_distinct("context").alias("contexts"))
     candidates = stored(pairs.where(F.col("contexts") >= contexts).groupBy("word").agg(F.max("texts").alias("near")), "telling_words")
-    words = texts.select("key", F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0))).alias("word"))
-    held = stored(words.join(candidates, "word").groupBy("key", "word").agg(F.first("near").alias("near")), "telling_words")
-    left = held.groupBy("word").agg(F.log2(F.count("*") / F.first("near")).alias("left")).where(F.col("left") <= GENERALISED_BITS)
-    return held.select("key", "word").join(left, "word")
+    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    left = F.log2(F.count("*") / F.first("near")).alias("left")
+    telling = stored(words.join(candidates, "word").groupBy("word").agg(left).where(F.col("left") <= GENERALISED_BITS), "telling_words")
+    return words.join(telling, "word").distinct()
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), contexts: int = SURROUNDINGS, cleaned: bool = False) -> DataFrame:
