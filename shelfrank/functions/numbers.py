@@ -27,7 +27,7 @@ def strict_decimal(text: Column, dtype: DecimalType) -> Column:
     exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
     shift = F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), F.lit(-(2**62))).otherwise(F.lit(2**62)))
     zero = text.rlike(r"\A[+-]?[0.]+[eE]")
-    far = (text.contains("e") | text.contains("E")) & (F.abs(shift) > F.length(text) + 2 * dtype.precision)
+    far = (text.contains("e") | text.contains("E")) & ~shift.between(-F.length(text) - 2 * dtype.precision, F.length(text) + 2 * dtype.precision)
     return F.when(text.rlike(STRICT_NUMBER), F.when(far, F.when(zero | (shift < 0), F.lit(0).cast(dtype))).otherwise(text.try_cast(dtype)))
 
 

@@ -29,9 +29,9 @@ def test_products_beyond_64_bits_are_exact(large):
     assert {(r.profile_id, r.item_id): r.score for r in score_profiles(*large).collect()} == EXPECTED
 
 
-@pytest.mark.parametrize("hot_work", [1, 1_000_000])
-def test_ranking_keeps_them_exact(large, hot_work):
-    top = top_k_scores(*large, k=5, hot_work=hot_work).collect()
+@pytest.mark.parametrize("long_row", [0, 1_000_000])
+def test_ranking_keeps_them_exact(large, long_row):
+    top = top_k_scores(*large, k=5, long_row=long_row).collect()
     assert {(r.profile_id, r.item_id): r.score for r in top} == EXPECTED
 
 
