@@ -99,3 +99,37 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file that fits into the driver with ease, such as a manifest."""
+    fs, hpath = _file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file so that it appears whole or not at all."""
+    fs, hpath = _file_system(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("{}/_{}".format(path.rsplit("/", 1)[0], uuid.uuid4().hex))
+    stream = fs.create(partial)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if not fs.rename(partial, hpath):
+        raise OSError("could not rename to " + path)

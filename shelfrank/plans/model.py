@@ -8,13 +8,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.config import shared_dir
+from shelfrank.config import materialize, shared_dir
 from shelfrank.operators import reports
 from shelfrank.operators.approx import heaviest_cells
 from shelfrank.operators.factors import list_item_factors as learn_factors
 from shelfrank.operators.cooccurrence import cooccurrence, item_pairs as pair_rows
 from shelfrank.operators.entries import list_vectors as vectors_of, with_preference
-from shelfrank.operators.neighbours import item_neighbours_top_k as neighbours_top_k, named_neighbours
+from shelfrank.operators.neighbours import item_neighbours_top_k as neighbours_top_k, named_neighbours, normalised_neighbours
 from shelfrank.plans import common
 from shelfrank.sources.catalogue import catalogue_names as names_of, lookup_name
 from shelfrank.sources.sinks import save_stage
@@ -119,6 +119,11 @@ def item_neighbours_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours_top_k(cooccurrence_matrix(spark, data_dir), 10)
 
 
+def item_neighbours_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every book, the ten others with the greatest cell in proportion to their own row, so that popular books don't lead every list."""
+    return normalised_neighbours(materialize(cooccurrence_matrix(spark, data_dir)), 10)
+
+
 def similar_books_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every catalogue book, its five strongest neighbours, both named."""
     books = read_table(spark, data_dir, "books")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shelfrank.operators import coverage
 from shelfrank.operators.cooccurrence import cooccurrence
 from shelfrank.operators.entries import with_preference
-from shelfrank.operators.hot_rows import recommend_top
+from shelfrank.operators.hot_rows import recommend_top, top_k_scores
 from shelfrank.operators.factors import factor_scores, list_item_factors as learn
 from shelfrank.operators.lists import holdout_hit_rate as hit_rate, list_seeds, suggest_for_lists
 from shelfrank.operators.scoring import (
-    attach_names, partial_scores as partials_of, recommend, score_profiles,
+    attach_names, partial_scores as partials_of, score_profiles,
     top_k_per_profile as top_k_rows)
 from shelfrank.plans import common
 from shelfrank.plans.model import recent_entries
@@ -57,21 +57,20 @@ def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_per_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 20 books of every profile, ranked, without names."""
     seeds = profile_seeds(spark, data_dir)
-    top = top_k_rows(score_profiles(seed_rows(spark, data_dir, seeds), seeds), common.SERVING_K)
-    return top.select("profile_id", "rank", "item_id", "score")
+    return top_k_scores(materialize(seed_rows(spark, data_dir, seeds)), seeds, common.SERVING_K)
 
 
 def recommend_for_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named top 5 of every profile against the entry matrix."""
     seeds = profile_seeds(spark, data_dir)
-    return recommend(seed_rows(spark, data_dir, seeds), seeds, common.names(spark, data_dir), common.TOP_K)
+    return recommend_top(materialize(seed_rows(spark, data_dir, seeds)), seeds, common.names(spark, data_dir), common.TOP_K)
 
 
 def recommend_with_recent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named top 5 of every profile against the recent half-year matrix."""
     seeds = profile_seeds(spark, data_dir)
     matrix = cooccurrence(recent_entries(spark, data_dir), source_items=seeds.select("item_id"))
-    return recommend(matrix, seeds, common.names(spark, data_dir), common.TOP_K)
+    return recommend_top(materialize(matrix), seeds, common.names(spark, data_dir), common.TOP_K)
 
 
 def profile_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
