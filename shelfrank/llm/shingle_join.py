@@ -227,6 +227,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     first = stored(copy_groups(docs, doc_id, text, size, percent).where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct("id", "mark")).alias("first")).select(F.col("first.id").alias("_id"), F.col("first.mark").alias("_mark")), "shingles")
     key = F.col(doc_id).cast("long")
-    rows = docs.withColumns({"_id": F.coalesce(key, F.lit(NO_ID)), "_mark": F.hash(key, F.coalesce(text, F.lit("")))})
     worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return rows.where(worded).join(first, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).unionByName(rows.where(~worded)).drop("_id", "_mark")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(key, F.lit(NO_ID)).alias("_id"), F.hash(key, F.coalesce(text, F.lit(""))).alias("_mark"), worded.alias("worded"))
+    kept = rows.where("worded").join(first, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"])
+    return kept.unionByName(rows.where("NOT worded")).select("row.*")

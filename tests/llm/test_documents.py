@@ -83,6 +83,8 @@ def test_near_copies_share_a_group(docs, none):
     assert groups[1] == groups[2] == groups[3] == 1
     assert [groups[i] for i in (4, 5, 6, 7, 8, 9, 10)] == [4, 5, 6, 7, 8, 9, 10]
     assert shingle_join.near_copies(none).count() == 0
+    own = docs.withColumn("_id", docs.doc_id + 1).withColumn("_mark", docs.size).withColumn("row", docs.size)
+    assert all(r._id == (r.doc_id and r.doc_id + 1) and r._mark == r.row == "x" for r in shingle_join.one_of_each(own).collect())
     kept = [r.doc_id for r in shingle_join.one_of_each(docs).collect()]
     assert sorted(map(order, kept)) == sorted(map(order, [1, 4, 5, 6, 7, 8, 9, 10, 11, None]))
 
