@@ -14,7 +14,7 @@ most one bit is removed, one that leaves at most three is generalised to its
 initial.  A word only counts once it stands near the entity in several
 different surroundings, since copies of one text say nothing new.
 
-Everything is built of DataFrame functions.
+All of it is built of DataFrame functions.
 """
 
 from __future__ import annotations
