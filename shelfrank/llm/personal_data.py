@@ -136,8 +136,9 @@ def telling_words(texts: DataFrame, contexts: int = SURROUNDINGS) -> DataFrame:
     pairs = near.groupBy("entity", "word").agg(F.count_distinct("row").alias("texts"), F.count_distinct("context").alias("contexts"))
     candidates = stored(pairs.where(F.col("contexts") >= contexts).groupBy("word").agg(F.max("texts").alias("near")), "telling_words")
     words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    left = F.log2(F.count("*") / F.first("near")).alias("left")
-    telling = stored(words.join(candidates, "word").groupBy("word").agg(left).where(F.col("left") <= GENERALISED_BITS), "telling_words")
+    counts = words.groupBy("word").agg(F.count("*").alias("held"))
+    left = F.log2(F.col("held") / F.col("near")).alias("left")
+    telling = stored(counts.join(candidates, "word").select("word", left).where(F.col("left") <= GENERALISED_BITS), "telling_words")
     return words.join(telling, "word").distinct()
 
 
