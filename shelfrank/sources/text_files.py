@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.sources import exports
@@ -26,6 +26,36 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
                                          F.col("value").alias("line"))
 
 
+def read_placed_lines(spark: SparkSession, paths) -> DataFrame:
+    """``file_name, block, place, line`` of every line; lines end at LF, CR or CRLF.
+
+    A large file is read in blocks by several tasks, none of which knows how many
+    lines come before its own.  ``block`` is where the block begins and ``place``
+    grows by one from line to line within it; ``number_lines`` turns both into
+    line numbers.  Store the rows first: a second read may form other blocks.
+    """
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+
+
+def number_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows``, some of the placed ``lines``, with ``line_no`` (from 1) in place of ``block`` and ``place``.
+
+    Counts the lines of each block and adds up the blocks before it, so only one
+    row per block is sorted.
+    """
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_place") + 1).alias("shift"))
+    return rows.join(starts, ["file_name", "block"]).withColumn("line_no", F.col("place") + F.col("shift")).drop("block", "place", "shift")
+
+
+def file_versions(spark: SparkSession, paths) -> DataFrame:
+    """``path, modificationTime, length`` of the files under ``paths``, without reading them."""
+    return spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+
+
 def read_interactions(spark: SparkSession, paths, on_error: str = "raise") -> DataFrame:
     """Interaction files ``user<TAB>item<TAB>note<TAB>rating<TAB>bonus<TAB>list``.
 
