@@ -15,12 +15,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.config import materialize
+
 #: labelled addresses used for training, at most
 SAMPLE_ROWS = 20_000
 
-#: weight of the overall block rate in the rate of a host ending
+#: weight of the usual block rate in the rate of a host ending
 PRIOR = 10.0
 
+#: a table of host endings is sent to all tasks up to this many rows, and joined by shuffling beyond
+BROADCAST_ROWS = 50_000
+
 FEATURES = ("length", "host_length", "labels", "depth", "digits", "entropy", "parameters", "suffix_rate")
 
 
@@ -69,12 +74,23 @@ def lexical(judged: DataFrame) -> DataFrame:
         "suffix": F.substring_index("host", ".", -1)})
 
 
+def add_suffix_rate(df: DataFrame, endings: DataFrame, usual: float, small: bool) -> DataFrame:
+    """Add ``suffix_rate``: the smoothed share of blocked addresses among those with the same host ending, or the usual one."""
+    rates = endings.select("suffix", ((F.col("blocked") + PRIOR * usual) / (F.col("n") + PRIOR)).alias("suffix_rate"))
+    joined = df.join(F.broadcast(rates) if small else rates, "suffix", "left")
+    return joined.withColumn("suffix_rate", F.coalesce("suffix_rate", F.lit(usual)))
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", keep: tuple[str, ...] = ("page_id",), sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``keep``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every row.
 
     The verdict is that of the longest fitting rule, else that of the trees.
     They are trained on at most ``sample_rows`` distinct addresses that rules
-    fit, chosen by hash.  A null address and one without ``://`` have an empty
+    fit, chosen by hash; the rates of host endings come from all of them.  An
+    ending that the rules only block, or only allow, says which rules exist, not
+    how its other addresses are, so it gets the usual rate of the endings with
+    both verdicts.  Of rules of the same length that fit, the last one given
+    decides.  A null address and one without ``://`` have an empty
     host and path and are judged by the trees too.  If the labelled addresses
     are all of one kind or there are none, the trees have nothing to tell apart
     and the rest gets that kind, or allow.
@@ -92,10 +108,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", keep: tupl
     if rate is None or rate in (0.0, 1.0):
         sample.unpersist()
         return judged.select(*result(F.lit("block" if rate else "allow")))
-    rates = sample.groupBy("suffix").agg(((F.sum("label") + PRIOR * rate) / (F.count("*") + PRIOR)).alias("suffix_rate"))
-    rates = {r.suffix: r.suffix_rate for r in rates.collect()}
-    known = F.map_from_arrays(F.array(*map(F.lit, rates)), F.array(*map(F.lit, rates.values())))
-    add_rate = lambda df: df.withColumn("suffix_rate", F.coalesce(F.try_element_at(known, F.col("suffix")), F.lit(rate)))
+    endings = materialize(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
+                          .agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).where("blocked > 0 AND blocked < n"))
+    count, usual = endings.agg(F.count("*"), F.try_divide(F.sum("blocked"), F.sum("n"))).first()
+    add_rate = lambda df: add_suffix_rate(df, endings, rate if usual is None else usual, count <= BROADCAST_ROWS)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(maxIter=20, maxDepth=4, seed=7, featuresCol="features", labelCol="label").fit(assembler.transform(add_rate(sample)))
     sample.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from shelfrank.llm import urls, vector_links
@@ -19,6 +21,41 @@ def test_longest_rule_decides(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_rules_equal_a_plain_search(spark):
+    """Hosts and rules of odd addresses, against a search in plain Python."""
+    rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "bad.org", "/x/"), urls.Rule("block", "net", "/x/")]
+    starts, hosts = ["http://", "://", "", "a://b://"], ["bad.org", "BAD.org", "a.bad.org", "xbad.org", "net", "w.net", "", "é.org"]
+    pages = [s + h + t for s in starts for h in hosts for t in ["", "/", "/x/", "/x", "?/x/", "#/x/", "/x/?a=/x/", "/X/"]]
+
+    def plain(url):
+        rest = url.partition("://")[2]
+        host = re.match(r"[^/?#]*", rest)[0]
+        path = re.match(r"[^?#]*", rest[len(host):])[0]
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        return host, path, max(fits, key=lambda r: len(r.text)) if fits else None
+
+    got = urls.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"), rules).collect()
+    assert len(got) == len(pages)
+    for row in got:
+        host, path, rule = plain(pages[row.page_id])
+        assert (row.host, row.path, row.rule) == (host, path, rule and rule.text)
+        assert row.verdict == rule.verdict if rule else row.verdict in ("allow", "block")
+
+
+def test_an_ending_known_from_one_kind_of_rule_does_not_decide(spark):
+    """Only long numbered paths are blocked; plain addresses with an ending that rules only block stay allowed."""
+    rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "bad.org", "/"), urls.Rule("block", "net", "/x/")]
+    long_path = "/x/{0}/{0}/{0}?a={0}&b={0}"
+    pages = [("http://s{}.org/page".format(i), "allow") for i in range(60)]
+    pages += [("http://s{}.bad.org".format(i) + long_path.format(i * 1234567), "block") for i in range(30)]
+    pages += [("http://s{}.net".format(i) + long_path.format(i * 1234567), "block") for i in range(30)]
+    pages += [("http://s{}.net/page".format(i), "allow") for i in range(60)]
+    df = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(pages)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(df, rules).collect()}
+    assert [got[i] for i in range(len(pages))] == [verdict for _, verdict in pages]
+
+
 def test_graph_lookup_finds_nearly_all_links():
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(400, 24))
