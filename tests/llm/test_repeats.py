@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfrank.llm import suffix_repeats
+from shelfrank.llm import repeats, suffix_repeats
+from shelfrank.llm.repeats import Places
 
 
 @pytest.mark.parametrize("size", range(2, 60))
@@ -40,3 +42,16 @@ def test_many_surroundings_of_one_passage(monkeypatch):
     by_order = found()
     monkeypatch.setattr(suffix_repeats, "SORTED_BYTES", 100)
     assert found() == by_order and by_order
+
+
+def test_places_of_a_slice_return_to_their_texts():
+    """Blocks don't grow with the number of texts, and the list of texts tells the places apart again."""
+    rng = np.random.default_rng(3)
+    places = Places(np.arange(500), rng.integers(-2**31, 2**31, 500).astype(np.int32), np.repeat(np.arange(500), 2), np.tile([0, 7], 500))
+    whole, listed = repeats.as_one(places)
+    chosen = np.arange(0, 1000, 3)
+    block = whole.where(chosen).packed()
+    assert len(block) < len(places.where(chosen).packed()) / 4
+    table = pa.table({"places": [None, block], "slice": [int(whole.ids[0]), None], "mark": [int(whole.marks[0]), None], "texts": [listed.packed(), None]})
+    back = [Places.unpacked(b) for b in repeats.told_apart(table, 5)["places"].to_pylist()]
+    assert sorted((int(p.ids[r]), int(a)) for p in back for r, a in zip(p.row, p.at)) == [(int(places.row[i]), int(places.at[i])) for i in chosen]
