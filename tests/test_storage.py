@@ -31,6 +31,11 @@ def shared_shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange")
 
 
+def test_pairs_of_lists_are_spread_over_all_tasks(spark):
+    entries = entries_df(spark, [(i % 20, "b{}".format(i), 1) for i in range(200)])
+    assert blocked_pairs(list_item_stats(entries)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_book_on_few_lists_has_no_full_sketch(spark):
     entries = spark.createDataFrame([(1, 2, "a"), (3, None, "a"), (3, None, "b")], "list_id long, user_id long, item_id string")
     counts = approx_item_counts(entries)
