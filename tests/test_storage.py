@@ -42,3 +42,10 @@ def test_a_book_on_few_lists_has_no_full_sketch(spark):
     assert {tuple(r) for r in counts.collect()} == {("a", 2, 1), ("b", 1, 0)}
     # what is sent for each book: its id and one growing sketch for each column
     assert counts._jdf.queryExecution().sparkPlan().children().apply(0).output().size() == 3
+
+
+def test_each_profile_is_exported_to_one_file(spark, tmp_path):
+    lines = spark.range(0, 400, 1, 4).select(F.concat(F.lit("p"), F.col("id") % 5).alias("profile_id"), F.col("id").cast("string").alias("line"))
+    export_profile_lines(lines, str(tmp_path / "export"))
+    assert len(list(Path(tmp_path).glob("export/profile_id=*/part-*"))) == 5
+    assert rows(spark.read.text(str(tmp_path / "export")).select("value")) == rows(lines.select("line").withColumnRenamed("line", "value"))
