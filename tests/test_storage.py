@@ -31,6 +31,12 @@ def shared_shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange")
 
 
+def test_reads_of_a_stored_table_share_their_shuffle(spark, no_broadcast):
+    table = materialize(spark.range(100).select(F.col("id").cast("string").alias("a"), (F.col("id") % 7).alias("b")))
+    few, more = (table.join(spark.range(n).select(F.col("id").cast("string").alias("a")), "a").select("a", "b") for n in (30, 50))
+    assert shared_shuffles(few.unionByName(more)) == 1
+
+
 def test_pairs_of_lists_are_spread_over_all_tasks(spark):
     entries = entries_df(spark, [(i % 20, "b{}".format(i), 1) for i in range(200)])
     assert blocked_pairs(list_item_stats(entries)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
