@@ -37,6 +37,15 @@ def test_reads_of_a_stored_table_share_their_shuffle(spark, no_broadcast):
     assert shared_shuffles(few.unionByName(more)) == 1
 
 
+def test_steps_share_the_shuffle_of_the_matrix(spark, no_broadcast):
+    cells = [("a", "b", 2), ("b", "c", 3), ("c", "a", 5), ("c", "d", 7)]
+    matrix = spark.createDataFrame(cells, "item_a string, item_b string, w int").select("item_a", "item_b", F.col("w").cast("decimal(38,4)").alias("weight"))
+    start = spark.createDataFrame([("a", 1)], "item_id string, s int").select("item_id", F.col("s").cast("decimal(20,4)").alias("score"))
+    result = propagate(matrix, start)
+    assert shared_shuffles(result) == 2
+    assert {(r.item_id, int(r.score)) for r in result.collect()} == {("a", 30), ("d", 42)}
+
+
 def test_pairs_of_lists_are_spread_over_all_tasks(spark):
     entries = entries_df(spark, [(i % 20, "b{}".format(i), 1) for i in range(200)])
     assert blocked_pairs(list_item_stats(entries)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
