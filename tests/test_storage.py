@@ -59,6 +59,13 @@ def test_a_book_on_few_lists_has_no_full_sketch(spark):
     assert counts._jdf.queryExecution().sparkPlan().children().apply(0).output().size() == 3
 
 
+def test_matrix_lines_are_stored_once(spark, small_dir):
+    lines = encode_matrix_lines(spark, small_dir)
+    assert all("/lines/" in path for path in lines.inputFiles())
+    assert lines.where("NOT startswith(line, concat(item_a, ':', item_b, '\t'))").isEmpty()
+    assert lines.count() == lines.select("item_a", "item_b").distinct().count() > 0
+
+
 def test_each_profile_is_exported_to_one_file(spark, tmp_path):
     lines = spark.range(0, 400, 1, 4).select(F.concat(F.lit("p"), F.col("id") % 5).alias("profile_id"), F.col("id").cast("string").alias("line"))
     export_profile_lines(lines, str(tmp_path / "export"))
