@@ -115,3 +115,14 @@ def test_similarities_are_ranked_exactly(spark):
     assert [r.similarity for r in got][2:] == [0.5, 0.5, -0.5]
     assert rows(normalised_neighbours(matrix).select("item_a", "rank", "item_b")) == rows(
         normalised_neighbours(matrix.withColumn("weight", (F.col("weight") * 3).cast("decimal(38,4)"))).select("item_a", "rank", "item_b"))
+
+
+def test_writing_the_store_frees_its_shuffle_files(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from shelfrank.config import FREE_SHUFFLES
+
+    before, seen, write = spark.conf.get(FREE_SHUFFLES), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(FREE_SHUFFLES)), write(self, *a, **k))[1])
+    MatrixStore(spark, str(tmp_path / "store")).replace(spark.createDataFrame([("a", "b", 1, 1)], "item_a string, item_b string, w long, p long"), {})
+    assert seen == ["true"] and spark.conf.get(FREE_SHUFFLES) == before
